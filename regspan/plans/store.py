@@ -53,6 +53,14 @@ PAIR_SCHEMA = StructType(
     [StructField("cnpj", StringType(), True), StructField("cnae", StringType(), True)]
 )
 
+SNAPSHOT_SCHEMA = StructType(
+    [
+        StructField("cnpj", StringType(), True),
+        StructField("cnae", StringType(), True),
+        StructField("month", StringType(), True),
+    ]
+)
+
 REPORT_SCHEMA = StructType(
     [
         StructField("month", StringType(), True),
@@ -116,6 +124,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log_cache: list | None = None
 
     # -- paths ---------------------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -123,10 +132,12 @@ class Store:
 
     # -- commit log ------------------------------------------------------------------
     def log_rows(self) -> list:
-        df = read_or_none(self.spark, LOG_SCHEMA, self.path("log"))
-        if df is None:
-            return []
-        return sorted(df.collect(), key=lambda r: r["seq"])
+        """The commit log in order. The single writer keeps its own copy after reading
+        once; a new Store object on the same root always reads the log afresh."""
+        if self._log_cache is None:
+            df = read_or_none(self.spark, LOG_SCHEMA, self.path("log"))
+            self._log_cache = [] if df is None else sorted(df.collect(), key=lambda r: r["seq"])
+        return list(self._log_cache)
 
     def append_log(self, kind: str, month: str | None, path: str | None,
                    history: list[str] | None = None, note: str | None = None) -> int:
@@ -138,12 +149,9 @@ class Store:
         seq = (rows[-1]["seq"] + 1) if rows else 1
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         out = [(seq + i, *e, now) for i, e in enumerate(entries)]
-        (
-            self.spark.createDataFrame(out, LOG_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self.path("log"))
-        )
+        frame = self.spark.createDataFrame(out, LOG_SCHEMA)
+        frame.coalesce(1).write.mode("append").parquet(self.path("log"))
+        self._log_cache = rows + frame.collect()
         return out[-1][0]
 
     # -- published state ---------------------------------------------------------------
@@ -215,15 +223,30 @@ class Store:
         return df.select(F.lit(month).alias("month"), "cnpj", "cnae")
 
     def read_snapshots(self, months: list[str]) -> DataFrame:
+        """Snapshots of many months. Months stored together by one build are read with a
+        single scan of that build, pruned to the wanted month partitions."""
         entries = self.snapshot_entries()
-        out = None
+        groups: dict[str, list[str]] = {}
+        singles: list[str] = []
         for m in months:
             if m not in entries:
                 raise StoreError(f"no snapshot of {m} in store {self.root}")
-            df = self.read_snapshot(m)
-            out = df if out is None else out.unionByName(df)
-        if out is None:
+            p = entries[m]
+            if p.endswith(f"/month={m}"):
+                groups.setdefault(p[: -len(f"/month={m}")], []).append(m)
+            else:
+                singles.append(m)
+        frames = []
+        for parent, ms in groups.items():
+            df = read_or_none(self.spark, SNAPSHOT_SCHEMA, parent)
+            if df is not None:
+                frames.append(df.where(F.col("month").isin(ms)).select("month", "cnpj", "cnae"))
+        frames += [self.read_snapshot(m) for m in singles]
+        if not frames:
             return self.spark.createDataFrame([], "month string, cnpj string, cnae string")
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
         return out
 
     # -- open table and history ------------------------------------------------------
