@@ -484,3 +484,27 @@ def reader_month_pinning(spark: SparkSession, folder: str) -> DataFrame:
     from regspan.plans.replay import reader_month_pinning as pinning
 
     return pinning(workspace(spark, folder))
+
+
+# -- streams ---------------------------------------------------------------------------
+
+def stream_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest registry records as a stream into per-month pair snapshots."""
+    from regspan.streaming.streams import run_snapshot_ingest
+
+    ws = workspace(spark, folder)
+    root = new_store_root(spark, "ingest")
+    run_snapshot_ingest(spark, folder, list(ws.calendar.months), f"{root}/pairs",
+                        f"{root}/checkpoint", name_glob="registry_rows.parquet")
+    return spark.read.parquet(f"{root}/pairs").select("month", "cnpj", "cnae")
+
+
+def stream_request_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer pasted key lists as a stream against the stored history."""
+    from regspan.streaming.streams import run_request_lookup
+
+    ws = workspace(spark, folder)
+    root = new_store_root(spark, "requests")
+    sink = run_request_lookup(spark, folder, ws.intervals, f"{root}/answers",
+                              f"{root}/checkpoint", name_glob="key_texts.parquet")
+    return sink.read()

@@ -472,4 +472,6 @@ ORACLES = {
     "current_state_export": CURRENT_STATE_EXPORT_SQL,
     "bulk_lookup_texts": BULK_LOOKUP_TEXTS_SQL,
     "export_results_csv": EXPORT_RESULTS_CSV_SQL,
+    "stream_snapshot_ingest": BUILD_ALL_SNAPSHOTS_SQL,
+    "stream_request_lookup": BULK_LOOKUP_TEXTS_SQL,
 }
