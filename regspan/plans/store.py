@@ -79,12 +79,16 @@ def new_build_id() -> str:
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Without one, stores go to a work folder under the session's warehouse directory,
+    which is where the cluster keeps its shared tables.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise ValueError("spark.checkpoint.dir is not set; it names the shared store folder")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/regspan-work"
     return base.rstrip("/")
 
 
