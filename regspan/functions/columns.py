@@ -75,6 +75,9 @@ def code_array(principal: Column | str, secondary: Column | str) -> Column:
     secondary list (NULL as empty) keeps digits and the separators `,` `;` `|`, which all
     become `,`; each piece is padded to 7. Codes of exactly 7 characters other than
     `0000000` survive, so `4711-3/01` is one code and space-fused codes drop out.
+
+    The list is cleaned once as a string before it is split; the two small array
+    lambdas measured faster than a lambda-free regex formulation.
     """
     main = pad_digits(F.coalesce(_c(principal), F.lit("")), CODE_WIDTH)
     rest = F.translate(

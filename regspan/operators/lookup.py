@@ -185,6 +185,11 @@ def key_file_lookup(files: DataFrame, intervals: DataFrame) -> DataFrame:
     from regspan.sources.keyfiles import detect_key_column, key_csv_scan, parse_cells
 
     cells = parse_cells(files)
+    # The Python parse runs once: the cells feed both column detection and key reading.
+    if files.sparkSession.sparkContext.getCheckpointDir():
+        cells = cells.checkpoint(eager=True)
+    else:
+        cells = cells.persist()
     detected = detect_key_column(files, cells)
     keys = key_csv_scan(files, cells, detected)
     status, month = month_class("as_of")
