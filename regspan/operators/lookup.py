@@ -116,26 +116,33 @@ def lookup_panel(keys: DataFrame, intervals: DataFrame, span: list[str]) -> Data
     )
 
 
-def key_histories(intervals: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """Per id, its intervals as an array of (cnae, from, to); optionally only requested ids."""
-    iv = intervals
-    if keys is not None:
-        iv = iv.join(keys.select("cnpj").distinct(), "cnpj", "left_semi")
-    return iv.groupBy("cnpj").agg(
-        F.collect_list(F.struct("cnae", "valid_from_month", "valid_to_month")).alias("hist")
+def valid_for_request(as_of: Column) -> Column:
+    """An interval row is valid for a request: open when current, else it covers as_of."""
+    return F.when(as_of.isNull(), F.col("valid_to_month").isNull()).otherwise(
+        (F.col("valid_from_month") <= as_of)
+        & (F.col("valid_to_month").isNull() | (F.col("valid_to_month") >= as_of))
     )
 
 
-def codes_at(hist: Column, as_of: Column) -> Column:
-    """Sorted distinct codes of a history array valid at ``as_of`` (NULL means current)."""
-    valid = F.filter(
-        F.coalesce(hist, F.array().cast("array<struct<cnae:string,valid_from_month:string,valid_to_month:string>>")),
-        lambda h: F.when(as_of.isNull(), h["valid_to_month"].isNull()).otherwise(
-            (h["valid_from_month"] <= as_of)
-            & (h["valid_to_month"].isNull() | (h["valid_to_month"] >= as_of))
-        ),
+def answer_keys(wanted: DataFrame, intervals: DataFrame, id_col: str) -> DataFrame:
+    """Codes per (request, key): ``wanted`` has id_col, as_of (NULL is current) and cnpj.
+
+    The history is first reduced to the wanted ids (semi join), then joined on the id
+    with the month test applied per row; codes are grouped per (request, key) with a
+    set aggregate that de-duplicates map-side, so no id's history is gathered whole.
+    """
+    ids = wanted.select("cnpj").distinct()
+    iv = intervals.join(ids, "cnpj", "left_semi")
+    matched = (
+        wanted.join(iv, "cnpj", "inner")
+        .where(valid_for_request(F.col("as_of")))
+        .groupBy(id_col, "cnpj")
+        .agg(F.array_sort(F.collect_set("cnae")).alias("cnaes"))
+    )
+    return wanted.join(matched, [id_col, "cnpj"], "left").select(
+        id_col, "as_of", "cnpj", F.coalesce("cnaes", empty_codes()).alias("cnaes"),
+        F.lit("ok").alias("status"),
     )
-    return F.array_sort(F.array_distinct(F.transform(valid, lambda h: h["cnae"])))
 
 
 def request_keys_in_row(texts: DataFrame, id_col: str = "text_id") -> DataFrame:
@@ -145,14 +152,13 @@ def request_keys_in_row(texts: DataFrame, id_col: str = "text_id") -> DataFrame:
     return texts.select(id_col, status.alias("klass"), month.alias("as_of"), keys.alias("keys"))
 
 
-def answer_requests(requests: DataFrame, histories: DataFrame, id_col: str,
+def answer_requests(requests: DataFrame, intervals: DataFrame, id_col: str,
                     bad_status: str = "rejected", empty_status: str = "no_keys") -> DataFrame:
-    """Answer per-request key arrays against per-id histories.
+    """Answer per-request key arrays.
 
     ``requests`` has id_col, klass (current, month or invalid), as_of and keys. An
     invalid month gives one ``bad_status`` row; no keys gives one ``empty_status`` row;
-    otherwise one ``ok`` row per key. The join is an equi-join on cnpj only, and the
-    month test runs inside the row, so the same plan also serves a stream.
+    otherwise one ``ok`` row per key.
     """
     null_s = F.lit(None).cast("string")
     bad = requests.where(F.col("klass") == "invalid").select(
@@ -163,21 +169,15 @@ def answer_requests(requests: DataFrame, histories: DataFrame, id_col: str,
         id_col, F.col("as_of"), null_s.alias("cnpj"), empty_codes().alias("cnaes"),
         F.lit(empty_status).alias("status"),
     )
-    good = requests.where(F.col("klass") != "invalid").select(
+    wanted = requests.where(F.col("klass") != "invalid").select(
         id_col, "as_of", F.explode("keys").alias("cnpj")
     )
-    answered = good.join(histories, "cnpj", "left").select(
-        id_col, "as_of", "cnpj", codes_at(F.col("hist"), F.col("as_of")).alias("cnaes"),
-        F.lit("ok").alias("status"),
-    )
-    return answered.unionByName(bad).unionByName(empty)
+    return answer_keys(wanted, intervals, id_col).unionByName(bad).unionByName(empty)
 
 
 def bulk_lookup_texts(texts: DataFrame, intervals: DataFrame) -> DataFrame:
     """Answer every pasted key list, current or as of its own month."""
-    req = request_keys_in_row(texts)
-    keys = req.select(F.explode("keys").alias("cnpj"))
-    return answer_requests(req, key_histories(intervals, keys), "text_id")
+    return answer_requests(request_keys_in_row(texts), intervals, "text_id")
 
 
 def key_file_lookup(files: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -205,15 +205,10 @@ def key_file_lookup(files: DataFrame, intervals: DataFrame) -> DataFrame:
         "file_id", "as_of", null_s.alias("cnpj"), empty_codes().alias("cnaes"),
         F.lit("bad_column").alias("status"),
     )
-    good = req.where((F.col("klass") != "invalid") & (F.col("status") != "bad_column")).select(
+    wanted = req.where((F.col("klass") != "invalid") & (F.col("status") != "bad_column")).select(
         "file_id", "as_of"
     ).join(keys.select("file_id", "cnpj"), "file_id")
-    hist = key_histories(intervals, keys)
-    answered = good.join(hist, "cnpj", "left").select(
-        "file_id", "as_of", "cnpj", codes_at(F.col("hist"), F.col("as_of")).alias("cnaes"),
-        F.lit("ok").alias("status"),
-    )
-    return answered.unionByName(bad_month).unionByName(bad_col)
+    return answer_keys(wanted, intervals, "file_id").unionByName(bad_month).unionByName(bad_col)
 
 
 def validate_as_of(texts: DataFrame, files: DataFrame) -> DataFrame:
