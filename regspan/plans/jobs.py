@@ -508,3 +508,25 @@ def stream_request_lookup(spark: SparkSession, folder: str) -> DataFrame:
     sink = run_request_lookup(spark, folder, ws.intervals, f"{root}/answers",
                               f"{root}/checkpoint", name_glob="key_texts.parquet")
     return sink.read()
+
+
+# -- further reports -------------------------------------------------------------------
+
+def current_codes_since(spark: SparkSession, folder: str) -> DataFrame:
+    """For every requested key, each current code with the month it has held since."""
+    ws = workspace(spark, folder)
+    keys = lk.requested_keys(ws.key_texts)
+    return (
+        ws.store.read_open()
+        .join(keys, "cnpj", "left_semi")
+        .select("cnpj", "cnae", F.col("valid_from_month").alias("since"))
+    )
+
+
+def open_intervals_by_start_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How long current codes have been held: open intervals counted by start month,
+    with the ids they cover."""
+    ws = workspace(spark, folder)
+    return ws.store.read_open().groupBy(F.col("valid_from_month").alias("since")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_distinct("cnpj").alias("ids")
+    )

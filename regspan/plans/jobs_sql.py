@@ -419,7 +419,15 @@ SELECT 1 + row_number() OVER (ORDER BY cnpj),
                            ELSE coalesce(array_to_string(cnaes, ','), '') END
 FROM ans"""
 
-ORACLES = {
+CURRENT_CODES_SINCE_SQL = f"""{HIST},{TOKENS_CTE}
+SELECT cnpj, cnae, valid_from_month AS since FROM iv
+WHERE valid_to_month IS NULL AND cnpj IN (SELECT cnpj FROM keys)"""
+
+OPEN_INTERVALS_BY_START_MONTH_SQL = f"""{HIST}
+SELECT valid_from_month AS since, count(*) AS pairs, count(DISTINCT cnpj) AS ids
+FROM iv WHERE valid_to_month IS NULL GROUP BY valid_from_month"""
+
+JOB_SQL = {
     "snapshot_catalog": SNAPSHOT_CATALOG_SQL,
     "consecutive_months": CONSECUTIVE_MONTHS_SQL,
     "zip_member_select": ZIP_MEMBER_SELECT_SQL,
@@ -474,4 +482,6 @@ ORACLES = {
     "export_results_csv": EXPORT_RESULTS_CSV_SQL,
     "stream_snapshot_ingest": BUILD_ALL_SNAPSHOTS_SQL,
     "stream_request_lookup": BULK_LOOKUP_TEXTS_SQL,
+    "current_codes_since": CURRENT_CODES_SINCE_SQL,
+    "open_intervals_by_start_month": OPEN_INTERVALS_BY_START_MONTH_SQL,
 }
