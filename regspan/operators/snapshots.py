@@ -28,30 +28,45 @@ def build_snapshots(records: DataFrame, calendar: Calendar) -> DataFrame:
 def month_diff(spark: SparkSession, snapshots: DataFrame, calendar: Calendar) -> DataFrame:
     """Classify every pair of consecutive loaded months as added, removed or carried.
 
-    Each snapshot row is also shifted to the next loaded month; one full outer join of
-    the snapshots with their shifted copy on (month, cnpj, cnae) then yields all three
-    classes in a single shuffle. Rows: month (the later month), prev_month, cnpj, cnae,
-    change in {added, removed, carried}. The first loaded month has no rows.
+    Each snapshot row gets its loaded-month ordinal (broadcast calendar); a window over
+    the pair, ordered by ordinal, shows whether the pair was held the loaded month
+    before (carried, else added) and the loaded month after (else removed there). One
+    shuffle on (cnpj, cnae) yields all three classes. Rows: month (the later month),
+    prev_month, cnpj, cnae, change in {added, removed, carried}; the first loaded month
+    has no rows.
     """
-    cal = F.broadcast(calendar.to_df(spark))
-    nxt = cal.select(
-        F.col("prev_month").alias("month_before"), F.col("month").alias("next_month")
-    ).where(F.col("month_before").isNotNull())
-    shifted = (
-        snapshots.join(nxt, snapshots["month"] == nxt["month_before"], "inner")
-        .select(F.col("next_month").alias("month"), "cnpj", "cnae", F.lit(True).alias("before"))
-    )
-    current = snapshots.select("month", "cnpj", "cnae", F.lit(True).alias("now"))
-    joined = current.join(shifted, ["month", "cnpj", "cnae"], "full_outer")
-    change = (
-        F.when(F.col("before").isNull(), F.lit("added"))
-        .when(F.col("now").isNull(), F.lit("removed"))
-        .otherwise(F.lit("carried"))
-    )
-    with_prev = joined.join(
-        cal.select("month", "prev_month"), "month", "inner"
-    ).where(F.col("prev_month").isNotNull())
-    return with_prev.select("month", "prev_month", "cnpj", "cnae", change.alias("change"))
+    from pyspark.sql import Window
+
+    from regspan.operators.intervals import with_ordinal
+
+    n = len(calendar.months)
+    months = F.array(*[F.lit(m) for m in calendar.months])
+    s = with_ordinal(spark, snapshots.select("month", *PAIR), calendar)
+    w = Window.partitionBy(*PAIR).orderBy("ordinal")
+    o = F.col("ordinal")
+    prev_ord, next_ord = F.lag("ordinal").over(w), F.lead("ordinal").over(w)
+    tagged = s.select(*PAIR, "month", "ordinal", prev_ord.alias("p"), next_ord.alias("q"))
+
+    def at(k):
+        return F.element_at(months, k.cast("int"))
+
+    here = F.when(
+        o > 1,
+        F.struct(
+            F.col("month").alias("month"),
+            at(o - 1).alias("prev_month"),
+            F.when(F.col("p") == o - 1, F.lit("carried")).otherwise(F.lit("added")).alias("change"),
+        ),
+    )
+    gone = F.when(
+        (o < n) & (F.col("q").isNull() | (F.col("q") != o + 1)),
+        F.struct(at(o + 1).alias("month"), F.col("month").alias("prev_month"),
+                 F.lit("removed").alias("change")),
+    )
+    events = F.filter(F.array(here, gone), lambda e: e.isNotNull())
+    return tagged.select(*PAIR, F.explode(events).alias("e")).select(
+        "e.month", "e.prev_month", *PAIR, "e.change"
+    )
 
 
 def snapshot_added(spark: SparkSession, snapshots: DataFrame, calendar: Calendar) -> DataFrame:
