@@ -1,6 +1,5 @@
 """Golden cases of the cleaning rules on small rows built here (all values made up)."""
 
-from pyspark.sql import functions as F
 
 from regspan.functions.columns import (
     code_array,
