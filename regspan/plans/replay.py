@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from regspan.functions.columns import check_month, is_valid_month
+from regspan.operators import intervals as iv
 from regspan.operators import lookup as lk
 from regspan.operators import snapshots as sn
 from regspan.plans import history as hx
-from regspan.plans.store import ReaderPointer, Store, new_store_root
+from regspan.plans.store import ReaderPointer, State, Store, new_store_root
 from regspan.sources.catalog import Calendar, shard_listing
 
 REPLAY_SCHEMA = StructType(
@@ -130,11 +131,47 @@ def late_month_rebuild(ws, cutoff) -> DataFrame:
     new = Store(ws.spark, new_store_root(ws.spark, "rebuilt"))
     _share_snapshots(new, old, [m for m in old_months if m not in changed])
     new.write_snapshots(current.where(F.col("month").isin(changed)), changed)
-    hx.scd_backfill(new, new.read_snapshots(list(ws.calendar.months)), ws.calendar)
+    rebuild_from(new, old, ws.calendar, changed[0])
     pointer.switch(new.root)
     return Store(ws.spark, pointer.current()).read_intervals()
 
 
+def rebuild_from(new: Store, old: Store, calendar: Calendar, earliest: str) -> None:
+    """Rebuild the history in ``new`` from month ``earliest`` on, reusing ``old``.
+
+    With P the loaded month before ``earliest`` (unchanged, like every month before
+    it): intervals of ``old`` that closed before P stay as they are; the pairs held in
+    P, with their true start months, seed a one-pass backfill over P and every later
+    month, whose runs starting at P take the seeded start.
+    """
+    spark = new.spark
+    prev = calendar.prev(earliest)
+    if prev is None:
+        hx.scd_backfill(new, new.read_snapshots(list(calendar.months)), calendar)
+        return
+    kept = old.read_history().where(F.col("valid_to_month") < F.lit(prev))
+    seed = iv.valid_at(old.read_intervals(), prev).select(
+        "cnpj", "cnae", F.col("valid_from_month").alias("seed_from")
+    )
+    tail = Calendar((prev,) + tuple(m for m in calendar.months if m > prev))
+    later = new.read_snapshots([m for m in tail.months if m != prev])
+    snaps = seed.select(F.lit(prev).alias("month"), "cnpj", "cnae").unionByName(later)
+    redone = iv.backfill(spark, snaps, tail).join(seed, ["cnpj", "cnae"], "left").select(
+        "cnpj",
+        "cnae",
+        F.when(F.col("valid_from_month") == F.lit(prev), F.col("seed_from"))
+        .otherwise(F.col("valid_from_month")).alias("valid_from_month"),
+        "valid_to_month",
+    )
+    hist_path = new.write_history(
+        kept.unionByName(redone.where(F.col("valid_to_month").isNotNull()))
+    )
+    open_path = new.write_open(calendar.last, redone.where(F.col("valid_to_month").isNull()))
+    written = new.read_open(State(0, calendar.last, open_path, (), None))
+    hx.reconcile_or_fail(new, written, new.read_snapshot(calendar.last), calendar.last)
+    new.publish(calendar.last, open_path, [hist_path], f"rebuilt from {earliest}")
+
+
 PINNING_SCHEMA = StructType(
     [
         StructField("phase", StringType(), False),
