@@ -108,3 +108,22 @@ def test_recover_keeps_true_start_months(spark, setup):
     expect = rows(iv.backfill(spark, build_snapshots(records, cal), cal).where(
         F.col("valid_to_month").isNull()))
     assert got == expect
+
+
+def test_rebuild_from_changed_month(spark, setup):
+    from regspan.plans.replay import rebuild_from
+
+    records, files, cal = setup
+    snaps = build_snapshots(records, cal)
+    # The old store knew 2020-02 without B's second code and nothing after 2020-03.
+    old_cal = cal.upto("2020-03")
+    old_snaps = snaps.where(F.col("month").isin(list(old_cal.months))).where(
+        ~((F.col("month") == "2020-02") & (F.col("cnae") == "4444444"))
+    )
+    old = Store(spark, new_store_root(spark, "t-old"))
+    old.write_snapshots(old_snaps, list(old_cal.months))
+    hx.scd_backfill(old, old.read_snapshots(list(old_cal.months)), old_cal)
+    new = Store(spark, new_store_root(spark, "t-new"))
+    new.write_snapshots(snaps, list(cal.months))
+    rebuild_from(new, old, cal, "2020-02")
+    assert rows(new.read_intervals()) == rows(iv.backfill(spark, snaps, cal))
