@@ -169,6 +169,44 @@ def scd_update(store: Store, records: DataFrame, files: DataFrame, calendar: Cal
     return "applied"
 
 
+def scd_advance(store: Store, calendar: Calendar, months: list[str]) -> None:
+    """Apply several consecutive loaded months at once, with snapshots already stored.
+
+    The open table seeds a one-pass backfill over the last applied month and the new
+    months; runs starting at that month take their seeded start. One history build and
+    one open table are written, reconciled against the last new month, and published
+    in one commit, so readers move from the old month straight to the new one.
+    """
+    st = store.state()
+    if st is None:
+        raise StoreError("store is empty; bootstrap first")
+    expected, m = [], st.month
+    for _ in months:
+        m = calendar.next_after(m)
+        expected.append(m)
+    if list(months) != expected:
+        raise StoreError(f"{months} are not the loaded months after {st.month}")
+    seed = store.read_open(st).select(*PAIR, F.col("valid_from_month").alias("seed_from"))
+    tail = Calendar((st.month, *months))
+    snaps = seed.select(F.lit(st.month).alias("month"), *PAIR).unionByName(
+        store.read_snapshots(list(months))
+    )
+    redone = backfill(store.spark, snaps, tail).join(seed, PAIR, "left").select(
+        *PAIR,
+        F.when(F.col("valid_from_month") == F.lit(st.month), F.col("seed_from"))
+        .otherwise(F.col("valid_from_month")).alias("valid_from_month"),
+        "valid_to_month",
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        hist_path = store.write_history(redone.where(F.col("valid_to_month").isNotNull()))
+        open_path = store.write_open(months[-1], redone.where(F.col("valid_to_month").isNull()))
+    finally:
+        redone.unpersist()
+    written = store.read_open(State(0, months[-1], open_path, (), None))
+    reconcile_or_fail(store, written, store.read_snapshot(months[-1]), months[-1])
+    store.publish(months[-1], open_path, list(st.history) + [hist_path], f"advance {len(months)}")
+
+
 def scd_backfill(store: Store, snapshots: DataFrame, calendar: Calendar) -> DataFrame:
     """Write the whole history in one pass: open intervals, and closed ones partitioned
     by valid_to_month; reconcile against the last snapshot; publish."""

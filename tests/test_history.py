@@ -127,3 +127,15 @@ def test_rebuild_from_changed_month(spark, setup):
     new.write_snapshots(snaps, list(cal.months))
     rebuild_from(new, old, cal, "2020-02")
     assert rows(new.read_intervals()) == rows(iv.backfill(spark, snaps, cal))
+
+
+def test_advance_several_months_equals_backfill(spark, setup):
+    records, files, cal = setup
+    st = Store(spark, new_store_root(spark, "t-advance"))
+    st.write_snapshots(build_snapshots(records, cal), list(cal.months))
+    hx.scd_bootstrap(st, None, None, cal, cal.first)
+    hx.scd_advance(st, cal, list(cal.months[1:3]))
+    hx.scd_advance(st, cal, list(cal.months[3:]))
+    with pytest.raises(StoreError):
+        hx.scd_advance(st, cal, ["2020-02"])
+    assert rows(st.read_intervals()) == rows(iv.backfill(spark, build_snapshots(records, cal), cal))
