@@ -91,7 +91,8 @@ def _verify(members: DataFrame, docs: DataFrame, threshold: float, size: int) ->
     placed = members.join(stored(totals.where("n > 1").select("root", blocks.alias("blocks")), "blocks"), "root")
     own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     docs = docs.select("doc_id", "text")
-    texts = docs.join(stored(placed.select("root", "rep", "group_size", "blocks", own.alias("own")), "members"), docs.doc_id == F.col("rep"))
+    placed = stored(placed.select("root", "rep", "group_size", "blocks", own.alias("own")), "members")
+    texts = docs.join(placed.hint("merge"), docs.doc_id == placed.rep)  # candidates grow with the corpus: no broadcast
     sets = text_function("shingles array<long>", lambda: lambda texts_: [[shingles(t, size).view(np.int64) for t in texts_]])
     units = (texts.select("root", "rep", "group_size", "own", "blocks", sets("text").shingles.alias("shingles"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
