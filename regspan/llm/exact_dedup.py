@@ -111,7 +111,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     groups = add_batch(take_snapshot(group_copies(rows.where(first))), rows.where(~first))
     copies = stored(groups.where("group_size > 1"), "copies")
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
-    return rows.join(copies, ["sha", "n_bytes"], "left").select(
+    return rows.join(copies.hint("merge"), ["sha", "n_bytes"], "left").select(
         "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         keep.eqNullSafe(F.col("doc_id")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
 
@@ -119,4 +119,4 @@ def find_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; rows without an id always stay."""
     dropped = find_copies(docs).where("not kept").select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(dropped, docs.doc_id == dropped.id, "left_anti")
+    return docs.join(dropped.hint("merge"), docs.doc_id == dropped.id, "left_anti")

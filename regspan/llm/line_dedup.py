@@ -95,7 +95,7 @@ def drop_repeated_lines(docs: DataFrame, least_docs: int = 3, least_length: int
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch).select("doc_id", "key"))
     frequent = stored(runs.frequent(least_docs), "frequent")
-    drops = (lines.join(frequent, "key").where(~F.col("doc_id").eqNullSafe(F.col("last_id")))
+    drops = (lines.join(frequent.hint("merge"), "key").where(~F.col("doc_id").eqNullSafe(F.col("last_id")))
              .groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("key").alias("drop")))
 
     def without(text: str | None, drop: list[bytes] | None) -> tuple[int, int, str]:
@@ -106,5 +106,5 @@ def drop_repeated_lines(docs: DataFrame, least_docs: int = 3, least_length: int
     edit = text_function("n_lines long, n_dropped long, text string",
                          lambda: lambda texts, drops: [*zip(*map(without, texts, drops), strict=True)])
     docs = docs.select("doc_id", "text")
-    return (docs.join(drops, docs.doc_id.eqNullSafe(drops.id), "left")
+    return (docs.join(drops.hint("merge"), docs.doc_id.eqNullSafe(drops.id), "left")
             .select("doc_id", edit("text", "drop").alias("e")).select("doc_id", "e.*"))

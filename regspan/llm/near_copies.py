@@ -158,4 +158,4 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, size: int = 5, rec
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` without near copies: of each class, the document with the smallest id stays."""
     dropped = join_near_copies(docs, threshold).where("class_id <> doc_id").select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(dropped, docs.doc_id == dropped.id, "left_anti")
+    return docs.join(dropped.hint("merge"), docs.doc_id == dropped.id, "left_anti")

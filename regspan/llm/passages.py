@@ -154,7 +154,7 @@ def find_passages(docs: DataFrame, least_words: int = 40, least_identity: float
     place = F.col("doc_id").cast("decimal(38,0)") * F.lit(2**31).cast("decimal(12,0)") + F.col("at")
     shared = stored(rows.groupBy("seed").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last"), F.min(
         place.cast("decimal(38,0)")).alias("place")).where("other < last").select("seed", "other", "place"), "shared_seeds")
-    met = stored(rows.join(shared, "seed").withColumn("first", place.cast("decimal(38,0)") == F.col("place")).drop("place"), "matches")
+    met = stored(rows.join(shared.hint("merge"), "seed").withColumn("first", place.cast("decimal(38,0)") == F.col("place")).drop("place"), "matches")
     first = met.where("first").select("seed", F.col("at").alias("other_at"), F.col("before").alias("other_before"),
                                       F.col("after").alias("other_after")).dropDuplicates(["seed"])
     matches = met.where("doc_id <> other").drop("first").join(stored(first, "first_seeds"), "seed").drop("seed")
