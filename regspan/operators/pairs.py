@@ -24,21 +24,9 @@ RAW_USED = ["month", "shard", "line_no", "cnpj_basico", "cnpj_ordem", "cnpj_dv",
             "cnae_fiscal_principal", "cnae_fiscal_secundaria"]
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Keep only the used columns; when the scan yields fewer partitions than the
-    cluster has cores (a few large files), spread the narrow rows over all cores."""
-    narrow = records.select(*RAW_USED)
-    if narrow.isStreaming:
-        return narrow
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if narrow.rdd.getNumPartitions() < cores:
-        narrow = narrow.repartition(cores)
-    return narrow
-
-
 def with_id_and_codes(records: DataFrame) -> DataFrame:
     """Project a record to month, shard, line_no, its id (or NULL) and its code list."""
-    return spread(records).select(
+    return records.select(*RAW_USED).select(
         "month",
         "shard",
         "line_no",

@@ -15,16 +15,16 @@ from regspan.operators.pairs import record_pairs
 from regspan.operators.snapshots import loaded_records
 from regspan.sources.catalog import Calendar
 
-# Relative standard errors: 1% for ids per code (5% bound), 0.5% for monthly pair and
-# id counts (3% bound); both bounds sit five or more standard errors out.
-IDS_PER_CODE_RSD = 0.01
+# Ids per code: a sketch of 2**14 registers is exact for small groups and has a relative
+# standard error of 0.8% beyond (5% bound). Monthly pair and id counts: 0.5% (3% bound).
+SKETCH_BITS = 14
 MONTH_COUNT_RSD = 0.005
 
 
 def approx_ids_per_code_month(records: DataFrame, calendar: Calendar) -> DataFrame:
     p = record_pairs(loaded_records(records, calendar))
     return p.groupBy("month", "cnae").agg(
-        F.approx_count_distinct("cnpj", IDS_PER_CODE_RSD).cast("double").alias("ids_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("cnpj", SKETCH_BITS)).cast("double").alias("ids_est")
     )
 
 

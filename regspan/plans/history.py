@@ -29,7 +29,7 @@ def check_loadable(files: DataFrame, calendar: Calendar, month: str) -> None:
         zip_member_select(files)
         .where((F.col("month_dir") == month) & (F.col("status") != "ok"))
         .select("path", "status")
-        .limit(20)
+        .orderBy("path")
         .collect()
     )
     if bad:
@@ -118,9 +118,17 @@ def scd_bootstrap(store: Store, records: DataFrame, files: DataFrame, calendar:
     return store.read_intervals()
 
 
-def previous_applied(store: Store) -> str | None:
-    months = store.applied_months()
-    return months[-2] if len(months) >= 2 else None
+BUILT_FROM = "backfill from "
+
+
+def previous_applied(store: Store, calendar: Calendar) -> str | None:
+    """The loaded month before the published one; None if the store's history starts with it."""
+    states = store.states()
+    if not states:
+        return None
+    begun = states[0].note or ""
+    first = begun.removeprefix(BUILT_FROM).split(",")[0] if begun.startswith(BUILT_FROM) else states[0].month
+    return calendar.prev(states[-1].month) if states[-1].month > first else None
 
 
 def scd_update(store: Store, records: DataFrame, files: DataFrame, calendar: Calendar,
@@ -136,7 +144,7 @@ def scd_update(store: Store, records: DataFrame, files: DataFrame, calendar: Cal
     if st is None:
         raise StoreError("store is empty; bootstrap first")
     if month == st.month:
-        if prev_month == previous_applied(store):
+        if prev_month == previous_applied(store, calendar):
             return "noop"
         raise StoreError(f"{month} is already applied, but prev_month {prev_month!r} is wrong")
     if prev_month != st.month:
@@ -223,7 +231,7 @@ def scd_backfill(store: Store, snapshots: DataFrame, calendar: Calendar) -> Data
     last = snapshots.where(F.col("month") == calendar.last)
     written = store.read_open(State(0, calendar.last, open_path, (), None))
     reconcile_or_fail(store, written, last, calendar.last)
-    store.publish(calendar.last, open_path, [hist_path], "backfill")
+    store.publish(calendar.last, open_path, [hist_path], f"{BUILT_FROM}{calendar.first}")
     return store.read_intervals()
 
 
@@ -241,13 +249,28 @@ def backfill_range(store: Store, snapshots_store: Store, calendar: Calendar, sta
 # -- recovery ----------------------------------------------------------------------------
 
 def open_table_is_good(store: Store, state: State) -> bool:
-    """Probe the open table: it must exist, be readable and have rows."""
+    """Read the whole open table; it must hold just the pairs of its month's snapshot."""
+    snapshot = store.read_snapshot(state.month)
     try:
-        return store.read_open(state).limit(1).count() == 1
+        rows = store.read_open(state)
+        rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).collect()  # every column is readable
+        return reconcile(rows, snapshot, state.month).collect()[0]["ok"]
     except Exception:
         return False
 
 
+def retained_months(store: Store, upto: str) -> Calendar:
+    """The months up to ``upto`` whose snapshots can still be read; lost ones are left out."""
+    months = []
+    for m in sorted(m for m in store.snapshot_entries() if m <= upto):
+        try:
+            store.read_snapshot(m)
+        except StoreError:
+            continue
+        months.append(m)
+    return Calendar(tuple(months))
+
+
 def scd_recover(store: Store) -> DataFrame:
     """Rebuild a missing, empty or unreadable open table from retained snapshots.
 
@@ -258,11 +281,11 @@ def scd_recover(store: Store) -> DataFrame:
     st = store.state()
     if st is None:
         raise StoreError("store is empty")
-    if open_table_is_good(store, st):
-        return store.read_open(st)
-    retained = Calendar(tuple(sorted(m for m in store.snapshot_entries() if m <= st.month)))
+    retained = retained_months(store, st.month)
     if st.month not in retained.months:
         raise StoreError(f"snapshot of {st.month} is not retained; cannot recover")
+    if open_table_is_good(store, st):
+        return store.read_open(st)
     snaps = store.read_snapshots(list(retained.months))
     rows = backfill(store.spark, snaps, retained).where(F.col("valid_to_month").isNull())
     open_path = store.write_open(st.month, rows)
@@ -315,10 +338,7 @@ def resume_load(store: Store, records: DataFrame, files: DataFrame, calendar: Ca
 
 def updates_from_snapshots(store: Store, calendar: Calendar, snapshots_store: Store) -> None:
     """Bootstrap then update month by month, taking snapshots from another store."""
-    store.append_log_rows([
-        ("snapshot", m, path, None, "shared")
-        for m, path in snapshots_store.snapshot_entries().items() if m in calendar.months
-    ])
+    store.share_snapshots(snapshots_store, calendar.months)
     first = True
     for m in calendar.months:
         if first:

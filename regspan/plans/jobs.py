@@ -90,16 +90,19 @@ class Workspace:
         return self.store.read_intervals()
 
 
-_WORKSPACES: dict[tuple[str, str], Workspace] = {}
+_WORKSPACES: dict[tuple[str, str], tuple[tuple, Workspace]] = {}
 _WS_LOCK = threading.Lock()
 
 
 def workspace(spark: SparkSession, folder: str) -> Workspace:
+    """The shared state of a folder, built anew when its listing of landed files changes."""
     key = (spark.sparkContext.applicationId, folder)
+    files = tb.shard_files(spark, folder)
+    state = tuple(files.agg(F.count("*"), F.sum(F.xxhash64("path", "size_bytes", "landed_at").cast("decimal(38,0)"))).first())
     with _WS_LOCK:
-        if key not in _WORKSPACES:
-            _WORKSPACES[key] = Workspace(spark, folder)
-        return _WORKSPACES[key]
+        if key not in _WORKSPACES or _WORKSPACES[key][0] != state:
+            _WORKSPACES[key] = (state, Workspace(spark, folder))
+        return _WORKSPACES[key][1]
 
 
 # -- catalog and raw records -----------------------------------------------------------
@@ -494,9 +497,9 @@ def stream_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     ws = workspace(spark, folder)
     root = new_store_root(spark, "ingest")
-    run_snapshot_ingest(spark, folder, list(ws.calendar.months), f"{root}/pairs",
-                        f"{root}/checkpoint", name_glob="registry_rows.parquet")
-    return spark.read.parquet(f"{root}/pairs").select("month", "cnpj", "cnae")
+    run_snapshot_ingest(spark, f"{folder}/registry_rows.parque[t]", f"{root}/pairs", f"{root}/checkpoint")
+    return (spark.read.parquet(f"{root}/pairs").select("month", "cnpj", "cnae")
+            .where(F.col("month").isin(list(ws.calendar.months))))
 
 
 def stream_request_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -505,8 +508,8 @@ def stream_request_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
     ws = workspace(spark, folder)
     root = new_store_root(spark, "requests")
-    sink = run_request_lookup(spark, folder, ws.intervals, f"{root}/answers",
-                              f"{root}/checkpoint", name_glob="key_texts.parquet")
+    sink = run_request_lookup(spark, f"{folder}/key_texts.parque[t]", ws.intervals, f"{root}/answers",
+                              f"{root}/checkpoint")
     return sink.read()
 
 

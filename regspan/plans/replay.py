@@ -25,13 +25,6 @@ REPLAY_SCHEMA = StructType(
 )
 
 
-def _share_snapshots(target: Store, source: Store, months) -> None:
-    entries = source.snapshot_entries()
-    target.append_log_rows([
-        ("snapshot", m, entries[m], None, "shared") for m in months if m in entries
-    ])
-
-
 def _valid(month: str | None) -> str | None:
     try:
         return check_month(month)
@@ -48,7 +41,7 @@ def replay_requests(ws, requests: DataFrame) -> DataFrame:
     """
     cal: Calendar = ws.calendar
     main = Store(ws.spark, new_store_root(ws.spark, "replay-main"))
-    _share_snapshots(main, ws.store, cal.months)
+    main.share_snapshots(ws.store, cal.months)
     out = []
     for r in requests.orderBy("request_seq").collect():
         action, month = r["action"], _valid(r["month"])
@@ -60,10 +53,11 @@ def replay_requests(ws, requests: DataFrame) -> DataFrame:
                 status = "applied"
         elif action == "update":
             prev = _valid(r["prev_month"]) if r["prev_month"] is not None else None
-            if st is not None and month is not None:
+            malformed = r["prev_month"] is not None and prev is None
+            if st is not None and month is not None and not malformed:
                 if month == cal.next_after(st.month) and prev == st.month:
                     status = hx.scd_update(main, None, None, cal, month, prev)
-                elif month == st.month and prev == hx.previous_applied(main):
+                elif month == st.month and prev == hx.previous_applied(main, cal):
                     status = "noop"
         elif action == "backfill":
             end_raw = r["end_month"]
@@ -129,7 +123,7 @@ def late_month_rebuild(ws, cutoff) -> DataFrame:
     if not changed:
         return old.read_intervals()
     new = Store(ws.spark, new_store_root(ws.spark, "rebuilt"))
-    _share_snapshots(new, old, [m for m in old_months if m not in changed])
+    new.share_snapshots(old, [m for m in old_months if m not in changed])
     new.write_snapshots(current.where(F.col("month").isin(changed)), changed)
     rebuild_from(new, old, ws.calendar, changed[0])
     pointer.switch(new.root)
@@ -169,7 +163,7 @@ def rebuild_from(new: Store, old: Store, calendar: Calendar, earliest: str) -> N
     open_path = new.write_open(calendar.last, redone.where(F.col("valid_to_month").isNull()))
     written = new.read_open(State(0, calendar.last, open_path, (), None))
     hx.reconcile_or_fail(new, written, new.read_snapshot(calendar.last), calendar.last)
-    new.publish(calendar.last, open_path, [hist_path], f"rebuilt from {earliest}")
+    new.publish(calendar.last, open_path, [hist_path], f"{hx.BUILT_FROM}{calendar.first}, again from {earliest}")
 
 
 PINNING_SCHEMA = StructType(
@@ -193,7 +187,7 @@ def reader_month_pinning(ws) -> DataFrame:
     cal = ws.calendar
     last, prev = cal.last, cal.prev(cal.last)
     store = Store(ws.spark, new_store_root(ws.spark, "pinning"))
-    _share_snapshots(store, ws.store, cal.months)
+    store.share_snapshots(ws.store, cal.months)
     upto = cal.upto(prev)
     hx.scd_backfill(store, store.read_snapshots(list(upto.months)), upto)
     keys = lk.requested_keys(ws.key_texts)

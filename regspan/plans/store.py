@@ -97,6 +97,10 @@ def new_store_root(spark: SparkSession, label: str = "store") -> str:
     return f"{checkpoint_base(spark)}/regspan/{label}-{new_build_id()}"
 
 
+def _rows_note(rows: int) -> str:
+    return f"rows={rows}"
+
+
 def read_or_none(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame | None:
     """Read Parquet with a fixed schema; None when a path does not exist."""
     try:
@@ -193,6 +197,15 @@ class Store:
                 out[r["month"]] = r["path"]
         return out
 
+    def snapshot_notes(self) -> dict[str, str | None]:
+        """What the log says about each month's latest snapshot: its number of rows."""
+        return {r["month"]: r["note"] for r in self.log_rows() if r["kind"] == "snapshot"}
+
+    def share_snapshots(self, source: "Store", months) -> None:
+        """Use another store's snapshots of these months, where it has them."""
+        entries, notes = source.snapshot_entries(), source.snapshot_notes()
+        self.append_log_rows([("snapshot", m, entries[m], None, notes[m]) for m in months if m in entries])
+
     def snapshot_path(self, month: str) -> str | None:
         return self.snapshot_entries().get(month)
 
@@ -200,7 +213,8 @@ class Store:
         """Store one month's snapshot, sorted by id and code, and log it."""
         path = self.path("snapshots", f"month={month}", f"build={new_build_id()}")
         sorted_pairs(pairs.select("cnpj", "cnae")).write.parquet(path, compression="zstd")
-        self.append_log("snapshot", month, path)
+        written = read_or_none(self.spark, PAIR_SCHEMA, path)
+        self.append_log("snapshot", month, path, note=_rows_note(written.count() if written is not None else 0))
         return path
 
     def write_snapshots(self, snapshots: DataFrame, months: list[str]) -> str:
@@ -213,16 +227,22 @@ class Store:
             .write.partitionBy("month")
             .parquet(path, compression="zstd")
         )
-        self.append_log_rows([("snapshot", m, f"{path}/month={m}", None, None) for m in months])
+        written = read_or_none(self.spark, SNAPSHOT_SCHEMA, path)
+        counts = {} if written is None else {r["month"]: r["count"] for r in written.groupBy("month").count().collect()}
+        self.append_log_rows([
+            ("snapshot", m, f"{path}/month={m}", None, _rows_note(counts.get(m, 0))) for m in months
+        ])
         return path
 
     def read_snapshot(self, month: str) -> DataFrame:
-        """A stored snapshot with its month; a month stored with no rows reads as empty."""
+        """A stored snapshot with its month; one whose files are lost is an error."""
         p = self.snapshot_path(month)
         if p is None:
             raise StoreError(f"no snapshot of {month} in store {self.root}")
         df = read_or_none(self.spark, PAIR_SCHEMA, p)
         if df is None:
+            if self.snapshot_notes()[month] != _rows_note(0):
+                raise StoreError(f"the snapshot of {month} is lost: nothing at {p}")
             df = self.spark.createDataFrame([], PAIR_SCHEMA)
         return df.select(F.lit(month).alias("month"), "cnpj", "cnae")
 
@@ -241,10 +261,16 @@ class Store:
             else:
                 singles.append(m)
         frames = []
+        notes = self.snapshot_notes()
         for parent, ms in groups.items():
-            df = read_or_none(self.spark, SNAPSHOT_SCHEMA, parent)
-            if df is not None:
-                frames.append(df.where(F.col("month").isin(ms)).select("month", "cnpj", "cnae"))
+            held = [m for m in ms if notes[m] != _rows_note(0)]
+            if held:
+                reader = self.spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", parent)
+                try:
+                    df = reader.parquet(*(f"{parent}/month={m}" for m in held))
+                except AnalysisException as e:
+                    raise StoreError(f"a snapshot of {held} is lost: {e}") from e
+                frames.append(df.select("month", "cnpj", "cnae"))
         frames += [self.read_snapshot(m) for m in singles]
         if not frames:
             return self.spark.createDataFrame([], "month string, cnpj string, cnae string")
@@ -266,7 +292,7 @@ class Store:
         path = self.path("history", f"build={new_build_id()}")
         (
             rows.select(*INTERVAL_SCHEMA.fieldNames())
-            .repartition("valid_to_month")
+            .repartitionByRange("valid_to_month", "cnpj")  # one closing month can hold all rows
             .sortWithinPartitions("valid_to_month", "cnpj", "cnae")
             .write.partitionBy("valid_to_month")
             .parquet(path, compression="zstd")

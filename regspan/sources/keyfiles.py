@@ -52,6 +52,7 @@ def parse_cells(files: DataFrame) -> DataFrame:
 
         import pandas as pd
 
+        csv.field_size_limit(2**31 - 1)
         for pdf in batches:
             ids, rows, cols, vals = [], [], [], []
             for fid, text, sep in zip(pdf["file_id"], pdf["content"], pdf["used_sep"]):

@@ -57,14 +57,14 @@ class ShardError(RuntimeError):
 
 
 def check_archives(files: DataFrame, months: list[str]) -> None:
-    """Fail naming the first shard of these months that has no readable data member."""
+    """Fail naming every shard of these months that has no readable data member."""
     bad = (
         zip_member_select(files)
         .where(F.col("month_dir").isin(months) & (F.col("status") != "ok"))
-        .select("path", "status").orderBy("path").limit(1).collect()
+        .select("path", "status").orderBy("path").collect()
     )
     if bad:
-        raise ShardError(f"shard {bad[0]['path']} cannot be read: {bad[0]['status']}")
+        raise ShardError("shards cannot be read: " + ", ".join(f"{r['path']} ({r['status']})" for r in bad))
 
 
 def zip_csv_scan(spark: SparkSession, root: str, files: DataFrame, months: list[str],
@@ -94,6 +94,7 @@ def zip_csv_scan(spark: SparkSession, root: str, files: DataFrame, months: list[
         import pandas as pd
         import pyarrow.fs as pafs
 
+        csv.field_size_limit(2**31 - 1)
         data_member = re.compile(pattern, re.IGNORECASE)
         for pdf in batches:
             for shard, uri in zip(pdf["shard"], pdf["uri"]):
@@ -113,6 +114,8 @@ def zip_csv_scan(spark: SparkSession, root: str, files: DataFrame, months: list[
                             buf, no = [], 0
                             for rec in reader:
                                 no += 1
+                                if any(rec[30:]):
+                                    raise ValueError(f"record {no} has {len(rec)} fields, not 30")
                                 vals = [(v if v != "" else None) for v in rec[:30]]
                                 vals += [None] * (30 - len(vals))
                                 buf.append([shard, no] + vals)
@@ -121,7 +124,14 @@ def zip_csv_scan(spark: SparkSession, root: str, files: DataFrame, months: list[
                                     buf = []
                             if buf:
                                 yield pd.DataFrame(buf, columns=["shard", "record_no"] + columns)
-                except zipfile.BadZipFile as e:
-                    raise ValueError(f"shard {shard} is not a readable archive: {e}") from e
+                except Exception as e:
+                    raise ValueError(f"shard {shard} cannot be read: {e}") from e
 
-    return shards.repartition(n, "shard").mapInPandas(read_archives, ZIP_RECORD_SCHEMA)
+    return shards.coalesce(1).repartition(n).mapInPandas(read_archives, ZIP_RECORD_SCHEMA)
+
+
+def archive_records(spark: SparkSession, root: str, files: DataFrame, months: list[str]) -> DataFrame:
+    """Records of landed archives in the form that snapshots are built from: with month and line_no."""
+    return zip_csv_scan(spark, root, files, months).select(
+        F.substring_index("shard", "/", 1).alias("month"), "shard",
+        F.col("record_no").alias("line_no"), *REGISTRY_COLUMNS)

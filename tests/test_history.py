@@ -139,3 +139,63 @@ def test_advance_several_months_equals_backfill(spark, setup):
     with pytest.raises(StoreError):
         hx.scd_advance(st, cal, ["2020-02"])
     assert rows(st.read_intervals()) == rows(iv.backfill(spark, build_snapshots(records, cal), cal))
+
+
+def damaged_store(spark, setup, label):
+    """A store with a complete history over one build of snapshots."""
+    records, _, cal = setup
+    st = Store(spark, new_store_root(spark, label))
+    for m in cal.months:
+        st.write_snapshot(m, build_snapshots(records, cal).where(F.col("month") == m))
+    hx.scd_backfill(st, st.read_snapshots(list(cal.months)), cal)
+    return st, cal, rows(st.read_open())
+
+
+def lose_snapshot(store, month):
+    store.append_log("snapshot", month, store.path("snapshots", "gone"), note="rows=4")
+
+
+def test_recover_needs_the_last_snapshot(spark, setup):
+    st, cal, _ = damaged_store(spark, setup, "t-lost-last")
+    lose_snapshot(st, cal.last)
+    with pytest.raises(StoreError, match="lost"):
+        st.read_snapshot(cal.last)
+    with pytest.raises(StoreError):
+        hx.scd_recover(st)
+
+
+def test_recover_leaves_out_a_lost_middle_snapshot(spark, setup):
+    st, cal, expect = damaged_store(spark, setup, "t-lost-middle")
+    lose_snapshot(st, cal.months[1])
+    s = st.state()
+    st.publish(s.month, st.path("open", "missing"), list(s.history), "lost")
+    assert rows(hx.scd_recover(st)) == expect
+
+
+@pytest.mark.parametrize("keep", [0, 1])
+def test_recover_finds_empty_and_partial_open_tables(spark, setup, keep):
+    st, cal, expect = damaged_store(spark, setup, f"t-partial-{keep}")
+    s = st.state()
+    path = st.write_open(s.month, st.read_open().limit(keep))
+    st.publish(s.month, path, list(s.history), "damaged for the test")
+    assert rows(hx.scd_recover(st)) == expect
+
+
+def test_replay_after_backfill_is_a_noop(spark, setup):
+    st, cal, _ = damaged_store(spark, setup, "t-replay")
+    assert hx.scd_update(st, None, None, cal, cal.last, cal.prev(cal.last)) == "noop"
+    with pytest.raises(StoreError):
+        hx.scd_update(st, None, None, cal, cal.last, None)
+
+
+def test_one_closing_month_is_written_by_many_tasks(spark):
+    st = Store(spark, new_store_root(spark, "t-parallel"))
+    many = spark.range(200_000).select(
+        F.lpad(F.col("id").cast("string"), 14, "0").alias("cnpj"), F.lit("1111111").alias("cnae"),
+        F.lit("2020-01").alias("valid_from_month"), F.lit("2020-02").alias("valid_to_month"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = st.write_history(many)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spark.read.parquet(path).inputFiles()) > 1

@@ -28,9 +28,9 @@ def test_ingest_restart(spark):
     months = list(cal.months)
     # First two months land, the stream runs; the rest land (with a repeat), it runs again.
     records.where(F.col("month").isin(months[:2])).write.mode("append").parquet(src)
-    streams.run_snapshot_ingest(spark, src, months, sink, ck)
+    streams.run_snapshot_ingest(spark, src, sink, ck)
     records.where(F.col("month").isin(months[1:])).write.mode("append").parquet(src)
-    streams.run_snapshot_ingest(spark, src, months, sink, ck)
+    streams.run_snapshot_ingest(spark, src, sink, ck)
     got = spark.read.parquet(sink).select("month", "cnpj", "cnae")
     assert got.count() == got.distinct().count()
     assert rows(got) == rows(build_snapshots(records, cal))
@@ -52,6 +52,33 @@ def test_request_lookup_restart(spark):
     assert rows(sink.read()) == rows(lk.bulk_lookup_texts(df, ivs))
 
 
+def test_streams_read_tables_of_one_or_many_files(spark):
+    records, files = tables(spark, HISTORY)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files.write.parquet(f"{folder}/shard_files.parquet")
+    records.repartition(3).write.parquet(f"{folder}/registry_rows.parquet")
+    expect = rows(build_snapshots(records, Calendar.from_files(files)))
+    assert rows(jobs.stream_snapshot_ingest(spark, folder)) == expect
+    single = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files.write.parquet(f"{single}/shard_files.parquet")
+    records.toPandas().to_parquet(f"{single}/registry_rows.parquet")
+    assert rows(jobs.stream_snapshot_ingest(spark, single)) == expect
+
+
+def test_upkeep_passes_an_empty_shard(spark):
+    months = {m: r for m, r in HISTORY.items()}
+    records, files = tables(spark, months)
+    cal = Calendar.from_files(files)
+    # A second regular shard of the first month has no record at all.
+    empty = files.limit(1).withColumns({
+        "path": F.lit("2020-01/Estabelecimentos1.zip"), "file_name": F.lit("Estabelecimentos1.zip")})
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for m in cal.months:
+        records.where(F.col("month") == m).coalesce(1).write.mode("append").parquet(f"{base}/in")
+    keeper = streams.run_history_upkeep(spark, f"{base}/in", files.unionByName(empty), f"{base}/h", f"{base}/ck")
+    assert rows(keeper.store().read_intervals()) == rows(iv.backfill(spark, build_snapshots(records, cal), cal))
+
+
 def test_reader_pinning(spark, data_dir):
     out = {r["phase"]: r for r in jobs.reader_month_pinning(spark, os.path.join(data_dir, "sf0.001")).collect()}
     cal = jobs.workspace(spark, os.path.join(data_dir, "sf0.001")).calendar
