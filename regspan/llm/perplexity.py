@@ -1,9 +1,10 @@
 """Quality rules: repetition counts, then a band of n-gram perplexity for each language.
 
-A modified Kneser-Ney model over 32 letter classes is counted by Spark over all documents, one model
-for each language with at least a 32nd of them and one for the rest. A model has at most 32**4 n-grams,
-so its size has a bound whatever the corpus. Its n-grams are kept in sorted arrays of their codes, which
-are hashes without collisions.
+Spark counts a modified Kneser-Ney model over 32 letter classes from all documents: one model for each
+language with at least a 32nd of them and one for the rest. The number of n-grams grows with the corpus, so
+the model stays a table. Only the n-grams that make up a fixed share of all text are sent to every task, as
+arrays sorted by their codes, which are hashes without collisions; their number has a bound. The rare ones
+that a document holds are joined with the table, where for want of frequent keys no task gets more than others.
 """
 
 from __future__ import annotations
@@ -12,20 +13,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from regspan.llm.batches import TEXTS, stored, text_function
 from regspan.llm.words import span_hashes, spans, text_bytes, windows
 
-ORDER = 4
+ORDER = 6
+#: An n-gram is frequent if it makes up at least one part in so many of all n-grams; so there are no more than that.
+FREQUENT = 1 << 22
+#: N-grams that a task adds up at a time.
+CHUNK = 1 << 23
 #: A document is rejected when its log-perplexity is further from its language's median than this many
 #: times the median distance.
 SPREAD = 8.0
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 #: Classes of bytes: 26 letters, white space, digits, sentence marks, other marks, and two for bytes
 #: beyond ASCII (first and later bytes of a character).
-_CLASS = np.full(256, 29, np.int32)
+_CLASS = np.full(256, 29, np.int64)
 _CLASS[65:91] = _CLASS[97:123] = np.arange(26)
 _CLASS[[32, 9, 10, 11, 12, 13]] = 26
 _CLASS[48:58] = 27
@@ -34,78 +41,86 @@ _CLASS[192:] = 30
 _CLASS[128:192] = 31
 
 
-def codes(data: np.ndarray) -> np.ndarray:
-    """The code of the n-gram that ends at each byte; the text is taken to follow white space."""
-    c = np.concatenate([np.full(ORDER - 1, 26, np.int32), _CLASS[data]])
+def codes(data: np.ndarray, model: int = 0) -> np.ndarray:
+    """The code of the n-gram that ends at each byte: the model's number, then five bits a class. The text is
+    taken to follow white space."""
+    c = np.concatenate([np.full(ORDER - 1, 26), _CLASS[data]])
     n = len(data)
-    return ((c[:n] * 32 + c[1:n + 1]) * 32 + c[2:n + 2]) * 32 + c[3:]
+    code = np.full(n, model, np.int64)
+    for k in range(ORDER):
+        code <<= 5
+        code |= c[k:n + k]
+    return code
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """Counts of the n-grams of all texts for each ``model``: (model, code, n).
-
-    Each task adds up its own texts first, so it shuffles at most 32**4 rows a model.
-    """
+    """Counts of the n-grams of all texts (model, text): (gram, n)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+        held: list[np.ndarray] = []
+
+        def total() -> pa.RecordBatch:
+            gram, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_pydict({"gram": gram, "n": n})
+
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
-                texts: dict[str, list[np.ndarray]] = {}
                 for model, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    texts.setdefault(model, []).append(codes(text_bytes(text)))
-                for model, found in texts.items():
-                    new = np.bincount(np.concatenate(found), minlength=32**ORDER)
-                    totals[model] = totals[model] + new if model in totals else new
-        for model, total in totals.items():
-            code = np.flatnonzero(total)
-            yield pa.RecordBatch.from_pydict({"model": [model] * len(code), "code": code.astype(np.int32), "n": total[code]})
-
-    return (docs.select("model", "text").mapInArrow(count, "model string, code int, n long")
-            .groupBy("model", "code").agg(F.sum("n").alias("n")))
-
-
-class KneserNey:
-    """Interpolated modified Kneser-Ney probabilities of letter classes."""
-
-    def __init__(self, code: np.ndarray, count: np.ndarray) -> None:
-        """Build from the counts of the longest n-grams; shorter ones count the classes that precede them."""
-        self.levels = []
-        tables = [(code, count)]
-        for length in range(ORDER - 1, 0, -1):
-            tables.append(np.unique(tables[-1][0] % 32**length, return_counts=True))
-        for code, count in reversed(tables):
-            order = np.argsort(code)
-            code, count = code[order], count[order]
-            n1, n2, n3, n4 = ((count == k).sum() for k in (1, 2, 3, 4))
-            y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
-            step = [0.0, *(min(k, max(0.1, k - (k + 1) * y * b / a)) if a and b else 0.5
-                           for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))]
-            cut = np.array(step)[np.minimum(count, 3)]
-            context, at = np.unique(code >> 5, return_inverse=True)
-            total = np.bincount(at, count)
-            left = np.bincount(at, cut) / total
-            lower = np.exp(self._log(code % 32 ** len(self.levels), len(self.levels)))
-            self.levels.append((code, np.log((count - cut) / total[at] + left[at] * lower), context, np.log(left)))
-
-    def _log(self, code: np.ndarray, length: int) -> np.ndarray:
-        """Log-probability of the last class of each code of ``length`` classes after the others."""
-        if not length:
-            return np.full(len(code), -np.log(32))
-        keys, value, contexts, left = self.levels[length - 1]
-        at = np.minimum(np.searchsorted(keys, code), len(keys) - 1)
-        out = value[at]
-        missed = np.flatnonzero(keys[at] != code)
-        if len(missed):
-            rest = code[missed]
-            found = np.minimum(np.searchsorted(contexts, rest >> 5), len(contexts) - 1)
-            known = contexts[found] == rest >> 5
-            out[missed] = np.where(known, left[found], 0) + self._log(rest % 32 ** (length - 1), length - 1)
-        return out
-
-    def log_perplexity(self, data: np.ndarray) -> float:
-        """The mean of minus the log-probabilities over a text's bytes; 0 for an empty text."""
-        return float(-self._log(codes(data), ORDER).mean()) if len(data) else 0.0
+                    held.append(codes(text_bytes(text), model))
+                if sum(map(len, held)) >= CHUNK:
+                    yield total()
+        if held:
+            yield total()
+
+    return (docs.select("model", "text").mapInArrow(count, "gram long, n long")
+            .groupBy("gram").agg(F.sum("n").alias("n")))
+
+
+def _without_first(length: int) -> Column:
+    """The code of a gram of ``length`` classes without its first class."""
+    low = F.col("gram").bitwiseAND(F.lit(32 ** (length - 1) - 1))
+    return F.shiftleft(F.shiftright("gram", 5 * length), 5 * (length - 1)).bitwiseOR(low)
+
+
+def _discounts(counts: DataFrame, length: int) -> DataFrame:
+    """What each model takes off counts of one, two, and three or more: one row a model."""
+    of = counts.groupBy(F.shiftright("gram", 5 * length).alias("model")).agg(
+        *(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)))
+    y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+
+    def cut(k: int) -> Column:
+        a, b = F.col(f"n{k}"), F.col(f"n{k + 1}")
+        told = F.least(F.lit(float(k)), F.greatest(F.lit(0.1), k - (k + 1) * y * b / a))
+        return F.when((F.col("n1") > 0) & (F.col("n2") > 0) & (a > 0) & (b > 0), told).otherwise(0.5)
+
+    return of.select("model", *(cut(k).alias(f"cut{k}") for k in (1, 2, 3)))
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """Interpolated modified Kneser-Ney costs of all counted n-grams: (gram, n, cost), cost in nats.
+
+    Shorter n-grams count the classes that precede them. A context has at most 32 continuations, so every
+    window and join here deals small groups.
+    """
+    levels = [counts]
+    for length in range(ORDER, 1, -1):
+        levels.append(stored(levels[-1].groupBy(_without_first(length).alias("gram")).agg(F.count("*").alias("n")), "ngrams"))
+    shorter = None
+    for length, level in enumerate(reversed(levels), 1):
+        context = W.partitionBy(F.shiftright("gram", 5))
+        cut = F.when(F.col("n") == 1, F.col("cut1")).when(F.col("n") == 2, F.col("cut2")).otherwise(F.col("cut3"))
+        rows = (level.withColumn("model", F.shiftright("gram", 5 * length))
+                .join(F.broadcast(_discounts(level, length)), "model").withColumn("cut", cut)  # at most 33 rows
+                .select("gram", "n", "cut", F.sum("n").over(context).alias("total"), F.sum("cut").over(context).alias("left")))
+        if shorter is None:
+            rows = rows.withColumn("lower", F.lit(1 / 32))
+        else:
+            rows = rows.withColumn("short", _without_first(length)).join(
+                shorter.select(F.col("gram").alias("short"), F.col("p").alias("lower")).hint("merge"), "short")
+        p = (F.col("n") - F.col("cut") + F.col("left") * F.col("lower")) / F.col("total")
+        shorter = stored(rows.select("gram", "n", p.alias("p")), "probabilities")
+    return shorter.select("gram", "n", (-F.log("p")).alias("cost"))
 
 
 def rule_counts(data: np.ndarray) -> tuple[int, int, int, int, int]:
@@ -130,6 +145,32 @@ def rule_counts(data: np.ndarray) -> tuple[int, int, int, int, int]:
             len(lines) - len(np.unique(lines)), int(inside.sum()))
 
 
+def _measure(docs: DataFrame) -> DataFrame:
+    """Rule counts and log-perplexity of each row (doc_id, model, text)."""
+    model = kneser_ney(stored(count_ngrams(docs), "ngrams"))
+    total = model.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") * FREQUENT >= total
+    table = model.where(frequent).select("gram", F.col("cost").cast("float").alias("cost")).orderBy("gram").toArrow()
+    known = docs.sparkSession.sparkContext.broadcast(tuple(table.column(k).to_numpy() for k in range(2)))
+
+    def measure(model: int, text: str | None) -> tuple:
+        data, (grams, costs) = text_bytes(text), known.value
+        code = codes(data, model)
+        at = np.minimum(np.searchsorted(grams, code), max(0, len(grams) - 1))
+        found = grams[at] == code if len(grams) else np.zeros(len(code), bool)
+        return *rule_counts(data), len(data), float(costs[at[found]].sum(dtype=np.float64)), code[~found]
+
+    schema = ", ".join(f"{c} long" for c in COUNTS) + ", n_bytes long, cost double, rare array<long>"
+    apply = text_function(schema, lambda: lambda models, texts: [*zip(*map(measure, models, texts), strict=True)])
+    rows = stored(docs.select("doc_id", "model", F.monotonically_increasing_id().alias("row"), apply("model", "text").alias("m"))
+                  .select("doc_id", "model", "row", "m.*"), "rules")
+    rare = (rows.select("row", F.explode("rare").alias("gram"))
+            .join(model.where(~frequent).select("gram", F.col("cost").alias("more")).hint("merge"), "gram")
+            .groupBy("row").agg(F.sum("more").alias("more")))
+    cost = (F.col("cost") + F.coalesce("more", F.lit(0.0))) / F.greatest("n_bytes", F.lit(1))
+    return rows.drop("rare").join(rare.hint("merge"), "row", "left").select("doc_id", "model", *COUNTS, cost.alias("log_perplexity"))
+
+
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
     """Judge every document by repetition rules and its language's perplexity band.
 
@@ -137,32 +178,16 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     log_perplexity for each row. Null and empty texts have no words and fail the rules. Rows without a
     language share one model with the rare languages. The bands come from documents that pass the rules.
     """
-    spark = docs.sparkSession
     n_docs = docs.count()
     common = [r.lang for r in docs.where("lang is not null").groupBy("lang").count()
-              .where(F.col("count") * 32 >= n_docs).collect()]  # at most 32 rows
-    docs = docs.select("doc_id", "text", F.when(F.col("lang").isin(common), F.col("lang")).otherwise("").alias("model"))
-    table = count_ngrams(docs).toArrow()  # bounded by the number of models and n-grams
-    model_of, code, count = (table.column(k).to_numpy() for k in range(3))
-    models = spark.sparkContext.broadcast({
-        m: KneserNey(code[model_of == m], count[model_of == m]) for m in np.unique(model_of.astype(str))})
-
-    def prepare():
-        def apply(names: list, texts: list) -> list:
-            data = [text_bytes(t) for t in texts]
-            scores = [models.value[m].log_perplexity(d) for m, d in zip(names, data, strict=True)]
-            return [*zip(*map(rule_counts, data), strict=True), scores]
-        return apply
-
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    schema = ", ".join(f"{c} long" for c in counts) + ", log_perplexity double"
-    measured = docs.select("doc_id", "model", text_function(schema, prepare)("model", "text").alias("m"))
+              .where(F.col("count") * 32 >= n_docs).orderBy("lang").collect()]  # at most 32 rows
+    model = F.coalesce(F.array_position(F.lit(common).cast("array<string>"), F.col("lang")), F.lit(0))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = stored(measured.select("doc_id", "model", "m.*").withColumn("base_failed", failed), "rules")
+    rows = stored(_measure(docs.select("doc_id", "text", model.cast("long").alias("model"))).withColumn("base_failed", failed), "scores")
     good = rows.where(~F.col("base_failed"))
     middle = good.groupBy("model").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
     band = good.join(F.broadcast(middle), "model").groupBy("model", "middle").agg(
         F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("middle")), 0.5, 10_000).alias("distance"))
     inside = F.abs(F.col("log_perplexity") - F.col("middle")) <= SPREAD * F.col("distance") + 1e-9
     return rows.join(F.broadcast(band), "model", "left").select(
-        "doc_id", *counts, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"), "log_perplexity")
+        "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"), "log_perplexity")

@@ -64,13 +64,42 @@ def test_quality_rules(spark):
     assert all(got[len(ODD) + i]["kept"] for i in range(40))
 
 
-def test_model_probabilities_sum_to_one():
-    data = np.frombuffer((prose(1, 300) + "!? 12").encode(), np.uint8)
-    code, count = np.unique(perplexity.codes(data), return_counts=True)
-    model = perplexity.KneserNey(code, count)
-    for context in (0, 26 * 1024 + 26 * 32 + 26, int(code[5]) >> 5):
-        every = np.arange(context * 32, context * 32 + 32)
-        assert abs(np.exp(model._log(every, perplexity.ORDER)).sum() - 1) < 1e-6
+def plain_kneser_ney(grams):
+    """Probability of each n-gram, straight from the definition."""
+    levels = [Counter(grams)]
+    while len(next(iter(levels[-1]))) > 1:
+        levels.append(Counter(g[1:] for g in levels[-1]))
+    known = {(): 1 / 32}
+    for level in reversed(levels):
+        n = Counter(level.values())
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0
+        cut = {k: min(k, max(0.1, k - (k + 1) * y * n[k + 1] / n[k])) if y and n[k] and n[k + 1] else 0.5 for k in (1, 2, 3)}
+        after = {}
+        for g, c in level.items():
+            after.setdefault(g[:-1], []).append(c)
+        known |= {g: (c - cut[min(c, 3)] + sum(cut[min(x, 3)] for x in after[g[:-1]]) * known[g[1:]]) / sum(after[g[:-1]])
+                  for g, c in level.items()}
+    return known
+
+
+@pytest.mark.parametrize("frequent", [1 << 22, 400, 1])
+def test_perplexity_matches_the_definition(spark, monkeypatch, frequent):
+    """Whether n-grams are looked up in the arrays or joined, also for equal rows and two languages."""
+    monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+    texts = [prose(i, 60) for i in range(12)] + ["Zq9!", "Zq9!", "", None]
+    docs = corpus(spark, texts).selectExpr("doc_id", "text", "case when doc_id % 3 = 0 then null else 'en' end lang")
+    got = by_id(perplexity.apply_quality_rules(docs))
+
+    def grams(text):
+        data = perplexity._CLASS[np.frombuffer((text or "").encode(), np.uint8)].tolist()
+        padded = [26] * (perplexity.ORDER - 1) + data
+        return [tuple(padded[i:i + perplexity.ORDER]) for i in range(len(data))]
+
+    for own in (range(0, len(texts), 3), [i for i in range(len(texts)) if i % 3]):
+        known = plain_kneser_ney([g for i in own for g in grams(texts[i])])
+        for i in own:
+            want = -np.mean([np.log(known[g]) for g in grams(texts[i])]) if texts[i] else 0
+            assert got[i]["log_perplexity"] == pytest.approx(want, rel=1e-5)
 
 
 def test_code_lengths_match_a_plain_walk():
