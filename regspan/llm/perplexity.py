@@ -5,6 +5,9 @@ language with at least a 32nd of them and one for the rest. The number of n-gram
 the model stays a table. Only the n-grams that make up a fixed share of all text are sent to every task, as
 arrays sorted by their codes, which are hashes without collisions; their number has a bound. The rare ones
 that a document holds are joined with the table, where for want of frequent keys no task gets more than others.
+
+An n-gram counts once for each class that precedes it, at every length. So a text is no likelier for having
+thousands of copies, and copies aren't rejected for being too predictable.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from regspan.llm.batches import TEXTS, stored, text_function
 from regspan.llm.words import span_hashes, spans, text_bytes, windows
 
-ORDER = 6
+ORDER = 5
 #: An n-gram is frequent if it makes up at least one part in so many of all n-grams; so there are no more than that.
 FREQUENT = 1 << 22
 #: N-grams that a task adds up at a time.
@@ -41,40 +44,40 @@ _CLASS[192:] = 30
 _CLASS[128:192] = 31
 
 
-def codes(data: np.ndarray, model: int = 0) -> np.ndarray:
+def codes(data: np.ndarray, model: int, length: int) -> np.ndarray:
     """The code of the n-gram that ends at each byte: the model's number, then five bits a class. The text is
     taken to follow white space."""
-    c = np.concatenate([np.full(ORDER - 1, 26), _CLASS[data]])
+    c = np.concatenate([np.full(length - 1, 26), _CLASS[data]])
     n = len(data)
     code = np.full(n, model, np.int64)
-    for k in range(ORDER):
+    for k in range(length):
         code <<= 5
         code |= c[k:n + k]
     return code
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """Counts of the n-grams of all texts (model, text): (gram, n)."""
+    """Uses of n-grams one longer than the model's, in all texts (model, text): (gram, uses)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def total() -> pa.RecordBatch:
             gram, n = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            return pa.RecordBatch.from_pydict({"gram": gram, "n": n})
+            return pa.RecordBatch.from_pydict({"gram": gram, "uses": n})
 
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
                 for model, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    held.append(codes(text_bytes(text), model))
+                    held.append(codes(text_bytes(text), model, ORDER + 1))
                 if sum(map(len, held)) >= CHUNK:
                     yield total()
         if held:
             yield total()
 
-    return (docs.select("model", "text").mapInArrow(count, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+    return (docs.select("model", "text").mapInArrow(count, "gram long, uses long")
+            .groupBy("gram").agg(F.sum("uses").alias("uses")))
 
 
 def _without_first(length: int) -> Column:
@@ -98,29 +101,30 @@ def _discounts(counts: DataFrame, length: int) -> DataFrame:
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
-    """Interpolated modified Kneser-Ney costs of all counted n-grams: (gram, n, cost), cost in nats.
+    """Interpolated modified Kneser-Ney costs of n-grams: (gram, uses, cost), cost in nats.
 
-    Shorter n-grams count the classes that precede them. A context has at most 32 continuations, so every
-    window and join here deals small groups.
+    ``counts`` has the n-grams that are one longer. A context has at most 32 continuations, so every window
+    and join here deals small groups.
     """
     levels = [counts]
-    for length in range(ORDER, 1, -1):
-        levels.append(stored(levels[-1].groupBy(_without_first(length).alias("gram")).agg(F.count("*").alias("n")), "ngrams"))
+    for length in range(ORDER + 1, 1, -1):
+        levels.append(stored(levels[-1].groupBy(_without_first(length).alias("gram")).agg(
+            F.count("*").alias("n"), F.sum("uses").alias("uses")), "ngrams"))
     shorter = None
-    for length, level in enumerate(reversed(levels), 1):
+    for length, level in enumerate(reversed(levels[1:]), 1):
         context = W.partitionBy(F.shiftright("gram", 5))
         cut = F.when(F.col("n") == 1, F.col("cut1")).when(F.col("n") == 2, F.col("cut2")).otherwise(F.col("cut3"))
         rows = (level.withColumn("model", F.shiftright("gram", 5 * length))
                 .join(F.broadcast(_discounts(level, length)), "model").withColumn("cut", cut)  # at most 33 rows
-                .select("gram", "n", "cut", F.sum("n").over(context).alias("total"), F.sum("cut").over(context).alias("left")))
+                .select("gram", "n", "uses", "cut", F.sum("n").over(context).alias("total"), F.sum("cut").over(context).alias("left")))
         if shorter is None:
             rows = rows.withColumn("lower", F.lit(1 / 32))
         else:
             rows = rows.withColumn("short", _without_first(length)).join(
                 shorter.select(F.col("gram").alias("short"), F.col("p").alias("lower")).hint("merge"), "short")
         p = (F.col("n") - F.col("cut") + F.col("left") * F.col("lower")) / F.col("total")
-        shorter = stored(rows.select("gram", "n", p.alias("p")), "probabilities")
-    return shorter.select("gram", "n", (-F.log("p")).alias("cost"))
+        shorter = stored(rows.select("gram", "uses", p.alias("p")), "probabilities")
+    return shorter.select("gram", "uses", (-F.log("p")).alias("cost"))
 
 
 def rule_counts(data: np.ndarray) -> tuple[int, int, int, int, int]:
@@ -148,14 +152,14 @@ def rule_counts(data: np.ndarray) -> tuple[int, int, int, int, int]:
 def _measure(docs: DataFrame) -> DataFrame:
     """Rule counts and log-perplexity of each row (doc_id, model, text)."""
     model = kneser_ney(stored(count_ngrams(docs), "ngrams"))
-    total = model.agg(F.sum("n")).first()[0] or 0
-    frequent = F.col("n") * FREQUENT >= total
+    total = model.agg(F.sum("uses")).first()[0] or 0
+    frequent = F.col("uses") * FREQUENT >= total
     table = model.where(frequent).select("gram", F.col("cost").cast("float").alias("cost")).orderBy("gram").toArrow()
     known = docs.sparkSession.sparkContext.broadcast(tuple(table.column(k).to_numpy() for k in range(2)))
 
     def measure(model: int, text: str | None) -> tuple:
         data, (grams, costs) = text_bytes(text), known.value
-        code = codes(data, model)
+        code = np.sort(codes(data, model, ORDER))  # sorted ones are found faster
         at = np.minimum(np.searchsorted(grams, code), max(0, len(grams) - 1))
         found = grams[at] == code if len(grams) else np.zeros(len(code), bool)
         return *rule_counts(data), len(data), float(costs[at[found]].sum(dtype=np.float64)), code[~found]

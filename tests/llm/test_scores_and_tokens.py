@@ -66,7 +66,7 @@ def test_quality_rules(spark):
 
 def plain_kneser_ney(grams):
     """Probability of each n-gram, straight from the definition."""
-    levels = [Counter(grams)]
+    levels = [Counter(g[1:] for g in set(grams))]
     while len(next(iter(levels[-1]))) > 1:
         levels.append(Counter(g[1:] for g in levels[-1]))
     known = {(): 1 / 32}
@@ -92,13 +92,13 @@ def test_perplexity_matches_the_definition(spark, monkeypatch, frequent):
 
     def grams(text):
         data = perplexity._CLASS[np.frombuffer((text or "").encode(), np.uint8)].tolist()
-        padded = [26] * (perplexity.ORDER - 1) + data
-        return [tuple(padded[i:i + perplexity.ORDER]) for i in range(len(data))]
+        padded = [26] * perplexity.ORDER + data
+        return [tuple(padded[i:i + perplexity.ORDER + 1]) for i in range(len(data))]
 
     for own in (range(0, len(texts), 3), [i for i in range(len(texts)) if i % 3]):
         known = plain_kneser_ney([g for i in own for g in grams(texts[i])])
         for i in own:
-            want = -np.mean([np.log(known[g]) for g in grams(texts[i])]) if texts[i] else 0
+            want = -np.mean([np.log(known[g[1:]]) for g in grams(texts[i])]) if texts[i] else 0
             assert got[i]["log_perplexity"] == pytest.approx(want, rel=1e-5)
 
 
