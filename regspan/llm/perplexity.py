@@ -138,10 +138,13 @@ def rule_counts(data: np.ndarray) -> tuple[int, int, int, int, int]:
     breaks = np.flatnonzero(data == 10)
     first, last = np.concatenate([[0], breaks + 1]), np.append(breaks, len(data))
     worded = np.searchsorted(start, last) > np.searchsorted(start, first)
-    lines = span_hashes(data, first[worded], last[worded])
-    triples = windows(span_hashes(data, start, end), 3)
-    _, at, found = np.unique(triples, return_inverse=True, return_counts=True)
-    again = np.flatnonzero(found[at] > 1)
+    hashes = span_hashes(data, np.concatenate([start, first[worded]]), np.concatenate([end, last[worded]]))
+    lines, triples = hashes[n:], windows(hashes[:n], 3)
+    ordered = np.sort(triples)
+    often = ordered[1:][ordered[1:] == ordered[:-1]]
+    again = np.zeros(0, np.int64)
+    if len(often):
+        again = np.flatnonzero(often[np.minimum(np.searchsorted(often, triples), len(often) - 1)] == triples)
     inside = np.zeros(n, bool)
     for k in range(3):
         inside[again + k] = True
