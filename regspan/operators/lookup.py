@@ -66,6 +66,32 @@ def lookup_current(keys: DataFrame, open_table: DataFrame) -> DataFrame:
     return complete_requests(k, found)
 
 
+def explain_empty_lookups(keys: DataFrame, intervals: DataFrame, ids: DataFrame) -> DataFrame:
+    """Why requested keys have no current codes; keys that have some give no row.
+
+    ``ids`` has month and cnpj of the records of loaded months. The reason is the first that applies:
+    blank (all zeros), ended (with the last codes held), no_code (with the last month seen) or unknown.
+    """
+    current = intervals.where(F.col("valid_to_month").isNull()).select("cnpj")
+    empty = keys.select("cnpj").distinct().join(current, "cnpj", "left_anti")
+    ended = (
+        intervals.where(F.col("valid_to_month").isNotNull()).join(empty, "cnpj", "left_semi")
+        .groupBy("cnpj", "valid_to_month").agg(F.array_sort(F.collect_set("cnae")).alias("cnaes"))
+        .groupBy("cnpj").agg(F.max(F.struct("valid_to_month", "cnaes")).alias("ended"))
+    )
+    seen = ids.join(empty, "cnpj", "left_semi").groupBy("cnpj").agg(F.max("month").alias("seen"))
+    blank = F.col("cnpj") == "0" * 14
+    reason = (
+        F.when(blank, "blank").when(F.col("ended").isNotNull(), "ended")
+        .when(F.col("seen").isNotNull(), "no_code").otherwise("unknown")
+    )
+    return empty.join(ended, "cnpj", "left").join(seen, "cnpj", "left").select(
+        "cnpj", reason.alias("reason"),
+        F.when(~blank, F.coalesce("ended.valid_to_month", "seen")).alias("last_month"),
+        F.when(~blank & F.col("ended").isNotNull(), F.col("ended.cnaes")).otherwise(empty_codes()).alias("last_cnaes"),
+    )
+
+
 def valid_at_filter(month: str) -> Column:
     m = F.lit(month)
     return (F.col("valid_from_month") <= m) & (

@@ -408,6 +408,13 @@ def lookup_current(spark: SparkSession, folder: str) -> DataFrame:
     return lk.lookup_current(lk.requested_keys(ws.key_texts), ws.store.read_open())
 
 
+def explain_empty_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Why requested keys have no current codes."""
+    ws = workspace(spark, folder)
+    ids = pr.with_id_and_codes(sn.loaded_records(ws.records, ws.calendar)).select("month", "cnpj")
+    return lk.explain_empty_lookups(lk.requested_keys(ws.key_texts), ws.intervals, ids)
+
+
 def lookup_as_of(spark: SparkSession, folder: str, month: str = "2023-11") -> DataFrame:
     ws = workspace(spark, folder)
     month = check_month(month)

@@ -427,7 +427,21 @@ OPEN_INTERVALS_BY_START_MONTH_SQL = f"""{HIST}
 SELECT valid_from_month AS since, count(*) AS pairs, count(DISTINCT cnpj) AS ids
 FROM iv WHERE valid_to_month IS NULL GROUP BY valid_from_month"""
 
+EXPLAIN_EMPTY_LOOKUPS_SQL = f"""{HIST},{TOKENS_CTE},
+want AS (SELECT cnpj FROM keys WHERE cnpj NOT IN (SELECT cnpj FROM iv WHERE valid_to_month IS NULL)),
+ends AS (SELECT cnpj, max(valid_to_month) AS m FROM iv GROUP BY cnpj),
+seen AS (SELECT cnpj, max(month) AS m FROM recs WHERE month IN (SELECT month FROM catalog) GROUP BY cnpj)
+SELECT w.cnpj,
+       CASE WHEN w.cnpj = '00000000000000' THEN 'blank' WHEN e.m IS NOT NULL THEN 'ended'
+            WHEN s.m IS NOT NULL THEN 'no_code' ELSE 'unknown' END AS reason,
+       CASE WHEN w.cnpj <> '00000000000000' THEN coalesce(e.m, s.m) END AS last_month,
+       CASE WHEN w.cnpj = '00000000000000' OR e.m IS NULL THEN []::VARCHAR[]
+            ELSE (SELECT list_sort(list(DISTINCT cnae)) FROM iv WHERE iv.cnpj = w.cnpj AND valid_to_month = e.m)
+       END AS last_cnaes
+FROM want w LEFT JOIN ends e USING (cnpj) LEFT JOIN seen s USING (cnpj)"""
+
 JOB_SQL = {
+    "explain_empty_lookups": EXPLAIN_EMPTY_LOOKUPS_SQL,
     "snapshot_catalog": SNAPSHOT_CATALOG_SQL,
     "consecutive_months": CONSECUTIVE_MONTHS_SQL,
     "zip_member_select": ZIP_MEMBER_SELECT_SQL,
