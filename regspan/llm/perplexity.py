@@ -13,6 +13,7 @@ thousands of copies, and copies aren't rejected for being too predictable.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from regspan.llm.batches import TEXTS, stored, text_function
-from regspan.llm.words import span_hashes, spans, text_bytes, windows
+from regspan.llm.words import span_hashes, spans, windows
 
 ORDER = 5
 #: An n-gram is frequent if it makes up at least one part in so many of all n-grams; so there are no more than that.
@@ -31,6 +32,10 @@ CHUNK = 1 << 23
 #: A document is rejected when its log-perplexity is further from its language's median than this many
 #: times the median distance.
 SPREAD = 8.0
+#: Bytes of text that numpy handles at a time; longer texts are handled alone.
+PART = 1 << 18
+#: What separates joined texts: one byte for each class that an n-gram can see before a text.
+GAP = b"\n" * ORDER
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 #: Classes of bytes: 26 letters, white space, digits, sentence marks, other marks, and two for bytes
@@ -43,17 +48,57 @@ _CLASS[[ord(c) for c in ".,;:?!'\"-()"]] = 28
 _CLASS[192:] = 30
 _CLASS[128:192] = 31
 
-
-def codes(data: np.ndarray, model: int, length: int) -> np.ndarray:
-    """The code of the n-gram that ends at each byte: the model's number, then five bits a class. The text is
-    taken to follow white space."""
-    c = np.concatenate([np.full(length - 1, 26), _CLASS[data]])
-    n = len(data)
-    code = np.full(n, model, np.int64)
-    for k in range(length):
-        code <<= 5
-        code |= c[k:n + k]
-    return code
+_SYMBOL = np.zeros(256, bool)
+_SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
+#: Bytes that start a character of a word.
+_IN_WORD = np.ones(256, bool)
+_IN_WORD[[32, 9, 10, 11, 12, 13, *range(128, 192)]] = False
+
+
+@dataclass(frozen=True)
+class Joined:
+    """Several texts as one byte array, so that each numpy call covers all of them. GAP line breaks precede
+    each text: no word or line crosses them, and n-grams at a text's start see white space."""
+
+    data: np.ndarray
+    owner: np.ndarray  # the text of each byte
+    first: np.ndarray  # where each text's gap starts
+    size: np.ndarray  # bytes of each text
+
+    @staticmethod
+    def parts(texts: list[str | None]) -> Iterator[tuple[slice, Joined]]:
+        """The texts in order, as many at a time as have about PART bytes; at least one and at most TEXTS."""
+        held, at, size = [], 0, 0
+        for i, text in enumerate(texts, 1):
+            held.append((text or "").encode("utf-8", "surrogatepass"))
+            size += len(held[-1])
+            if size >= PART or len(held) == TEXTS or i == len(texts):
+                length = np.array([len(t) for t in held])
+                data = np.frombuffer(b"".join(GAP + t for t in held), np.uint8)
+                whole = length + len(GAP)
+                yield slice(at, i), Joined(data, np.repeat(np.arange(len(held)), whole), np.cumsum(whole) - whole, length)
+                held, at, size = [], i, 0
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """The sum of a value of each byte over each text."""
+        return np.add.reduceat(values, self.first, dtype=np.int64)
+
+    def count(self, owners: np.ndarray) -> np.ndarray:
+        """How many of ``owners`` are each text."""
+        return np.bincount(owners, minlength=len(self.first))
+
+    def codes(self, models: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The code of the n-gram that ends at each byte of the texts, and its text. A code is the number of the
+        text's model, then five bits a class."""
+        gap, n = len(GAP), len(self.data)
+        c = _CLASS[self.data]
+        code = models[self.owner[gap:]]
+        for k in range(gap - length + 1, gap + 1):
+            code <<= 5
+            code |= c[k:n - gap + k]
+        inside = np.ones(n, bool)
+        inside[(self.first[:, None] + np.arange(gap)).ravel()] = False
+        return code[inside[gap:]], self.owner[inside]
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
@@ -69,10 +114,11 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
-                for model, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    held.append(codes(text_bytes(text), model, ORDER + 1))
-                if sum(map(len, held)) >= CHUNK:
-                    yield total()
+                models = part.column(0).to_numpy()
+                for rows, texts in Joined.parts(part.column(1).to_pylist()):
+                    held.append(texts.codes(models[rows], ORDER + 1)[0])
+                    if sum(map(len, held)) >= CHUNK:
+                        yield total()
         if held:
             yield total()
 
@@ -127,29 +173,54 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return shorter.select("gram", "uses", (-F.log("p")).alias("cost"))
 
 
-def rule_counts(data: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Words, their code points, symbols, repeated lines with a word, and words in repeated 3-word windows."""
+def rule_counts(texts: Joined) -> list[np.ndarray]:
+    """For each text: words, their code points, symbols, repeated lines with a word, and words in repeated
+    3-word windows."""
+    data = texts.data
     start, end = spans(data)
-    n = len(start)
-    if not n:
-        return 0, 0, int(np.isin(data, np.frombuffer(b"#*$%&|<>", np.uint8)).sum()), 0, 0
-    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    char = np.bincount(data, minlength=256)
     breaks = np.flatnonzero(data == 10)
-    first, last = np.concatenate([[0], breaks + 1]), np.append(breaks, len(data))
+    first, last = breaks + 1, np.append(breaks[1:], len(data))
     worded = np.searchsorted(start, last) > np.searchsorted(start, first)
-    hashes = span_hashes(data, np.concatenate([start, first[worded]]), np.concatenate([end, last[worded]]))
-    lines, triples = hashes[n:], windows(hashes[:n], 3)
+    first, last = first[worded], last[worded]
+    hashes = span_hashes(data, np.concatenate([start, first]), np.concatenate([end, last]))
+    n = len(start)
+    word_of, line_of = texts.owner[start], texts.owner[first]
+    _, new = np.unique(_within(hashes[n:], line_of), return_index=True)
+    one_text = np.flatnonzero(word_of[2:] == word_of[:-2])
+    triples = _within(windows(hashes[:n], 3)[one_text], word_of[one_text])
     ordered = np.sort(triples)
     often = ordered[1:][ordered[1:] == ordered[:-1]]
     again = np.zeros(0, np.int64)
     if len(often):
-        again = np.flatnonzero(often[np.minimum(np.searchsorted(often, triples), len(often) - 1)] == triples)
+        again = one_text[often[np.minimum(np.searchsorted(often, triples), len(often) - 1)] == triples]
     inside = np.zeros(n, bool)
     for k in range(3):
         inside[again + k] = True
-    return (n, int((points[end] - points[start]).sum()), int(char[[35, 42, 36, 37, 38, 124, 60, 62]].sum()),
-            len(lines) - len(np.unique(lines)), int(inside.sum()))
+    return [texts.count(word_of), texts.total(_IN_WORD[data]), texts.total(_SYMBOL[data]),
+            texts.count(line_of) - texts.count(line_of[new]), texts.count(word_of[inside])]
+
+
+def _within(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only within one text."""
+    return hashes + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def costs_of(texts: Joined, models: np.ndarray, grams: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The cost of each text's n-grams that are in the sorted ``grams``, and the n-grams that aren't."""
+    code, owner = texts.codes(models, ORDER)
+    code <<= 8  # a part has no more than 256 texts
+    code |= owner
+    code.sort()  # each n-gram is looked up once for all texts
+    gram, owner = code >> 8, code & 255
+    new = np.flatnonzero(np.diff(gram, prepend=-1))
+    place = np.searchsorted(grams, gram[new])
+    known = np.append(grams, -1)[place] == gram[new]
+    times = np.diff(new, append=len(gram))
+    cost = np.repeat(np.where(known, np.append(costs, 0)[place], 0), times)
+    rare = np.repeat(~known, times)
+    order = np.argsort(owner[rare], kind="stable")
+    return (np.bincount(owner, cost, len(texts.first)),
+            np.split(gram[rare][order], np.cumsum(texts.count(owner[rare]))[:-1]))
 
 
 def _measure(docs: DataFrame) -> DataFrame:
@@ -160,15 +231,16 @@ def _measure(docs: DataFrame) -> DataFrame:
     table = model.where(frequent).select("gram", F.col("cost").cast("float").alias("cost")).orderBy("gram").toArrow()
     known = docs.sparkSession.sparkContext.broadcast(tuple(table.column(k).to_numpy() for k in range(2)))
 
-    def measure(model: int, text: str | None) -> tuple:
-        data, (grams, costs) = text_bytes(text), known.value
-        code = np.sort(codes(data, model, ORDER))  # sorted ones are found faster
-        at = np.minimum(np.searchsorted(grams, code), max(0, len(grams) - 1))
-        found = grams[at] == code if len(grams) else np.zeros(len(code), bool)
-        return *rule_counts(data), len(data), float(costs[at[found]].sum(dtype=np.float64)), code[~found]
+    def measure(models: list[int], texts: list[str | None]) -> list[list]:
+        fields: list[list] = [[] for _ in range(len(COUNTS) + 3)]
+        for rows, part in Joined.parts(texts):
+            values = *rule_counts(part), part.size, *costs_of(part, np.array(models[rows]), *known.value)
+            for field, more in zip(fields, values, strict=True):
+                field.extend(more)
+        return fields
 
     schema = ", ".join(f"{c} long" for c in COUNTS) + ", n_bytes long, cost double, rare array<long>"
-    apply = text_function(schema, lambda: lambda models, texts: [*zip(*map(measure, models, texts), strict=True)])
+    apply = text_function(schema, lambda: measure)
     rows = stored(docs.select("doc_id", "model", F.monotonically_increasing_id().alias("row"), apply("model", "text").alias("m"))
                   .select("doc_id", "model", "row", "m.*"), "rules")
     rare = (rows.select("row", F.explode("rare").alias("gram"))
