@@ -106,6 +106,20 @@ def lookup_as_of(keys: DataFrame, intervals: DataFrame, month: str) -> DataFrame
     return complete_requests(k, group_codes(valid))
 
 
+def join_codes_as_of(rows: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Add to each row the codes that its ``cnpj`` held in its own ``month``: cnaes, sorted, never NULL.
+
+    Codes are found once for each distinct id and month. So an id's many rows don't multiply with its
+    intervals, and none are lost or doubled. Rows without an id or month get no codes.
+    """
+    asked = rows.select("cnpj", "month").distinct()
+    held = asked.join(intervals, "cnpj").where(
+        (F.col("valid_from_month") <= F.col("month"))
+        & (F.col("valid_to_month").isNull() | (F.col("valid_to_month") >= F.col("month"))))
+    codes = held.groupBy("cnpj", "month").agg(F.array_sort(F.collect_set("cnae")).alias("cnaes"))
+    return rows.join(codes, ["cnpj", "month"], "left").select(*rows.columns, F.coalesce("cnaes", empty_codes()).alias("cnaes"))
+
+
 def lookup_history(keys: DataFrame, intervals: DataFrame) -> DataFrame:
     """Every interval of every requested id."""
     k = keys.select("cnpj").distinct()

@@ -8,14 +8,15 @@ leaves readers on the previous state and can simply be run again.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regspan.functions.columns import check_month
 from regspan.operators.intervals import INTERVAL_SCHEMA, PAIR, backfill
 from regspan.operators.snapshots import build_snapshots
-from regspan.plans.store import REPORT_SCHEMA, State, Store, StoreError
+from regspan.plans.store import REPORT_SCHEMA, ReaderPointer, State, Store, StoreError, new_build_id
 from regspan.sources.catalog import Calendar, zip_member_select
+from regspan.sources.registry import archive_records
 
 
 # -- snapshots -------------------------------------------------------------------------
@@ -246,6 +247,20 @@ def backfill_range(store: Store, snapshots_store: Store, calendar: Calendar, sta
     return scd_backfill(store, snapshots_store.read_snapshots(list(cut.months)), cut)
 
 
+def load_archives(spark: SparkSession, base: str, landing: str, files: DataFrame) -> DataFrame:
+    """Load all landed archives: one snapshot per loaded month, then the history over them.
+
+    Each load fills a new store under ``base``. Readers follow the pointer there, which moves only when the
+    load is complete; so a missing or unreadable archive, named in the error, leaves them what they had.
+    """
+    calendar = Calendar.from_files(files)
+    store = Store(spark, f"{base.rstrip('/')}/load-{new_build_id()}")
+    records = archive_records(spark, landing, files, list(calendar.months))
+    intervals = scd_backfill(store, build_all_snapshots(store, records, calendar), calendar)
+    ReaderPointer(spark, base).switch(store.root)
+    return intervals
+
+
 # -- recovery ----------------------------------------------------------------------------
 
 def open_table_is_good(store: Store, state: State) -> bool:

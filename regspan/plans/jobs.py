@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regspan.functions.columns import check_month, join_codes, split_codes
+from regspan.operators import bitemporal as bt
+from regspan.operators import dimension as dm
 from regspan.operators import intervals as iv
 from regspan.operators import lookup as lk
 from regspan.operators import pairs as pr
@@ -352,6 +354,18 @@ def updates_equal_backfill_check(spark: SparkSession, folder: str) -> DataFrame:
     return qa.compare_intervals(store.read_intervals(), ws.intervals)
 
 
+def bitemporal_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every interval that readers were ever shown, with the times from and until which they were."""
+    ws = workspace(spark, folder)
+    return bt.bitemporal_history(spark, ws.records, ws.files, ws.calendar)
+
+
+def establishment_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every establishment's codes, status and place."""
+    ws = workspace(spark, folder)
+    return dm.establishment_dimension(spark, ws.records, ws.files, ws.snapshots, ws.calendar)
+
+
 # -- estimates -------------------------------------------------------------------------
 
 def approx_ids_per_code_month(spark: SparkSession, folder: str) -> DataFrame:

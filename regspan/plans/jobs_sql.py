@@ -440,7 +440,69 @@ SELECT w.cnpj,
        END AS last_cnaes
 FROM want w LEFT JOIN ends e USING (cnpj) LEFT JOIN seen s USING (cnpj)"""
 
+ESTABLISHMENT_DIMENSION_SQL = f"""{BASE},
+codes AS (SELECT month, cnpj, list_sort(list(cnae)) AS cnaes FROM snap GROUP BY month, cnpj),
+told AS (
+  SELECT DISTINCT ON (cnpj, month) cnpj, month, nullif(situacao_cadastral, '') AS situacao_cadastral,
+         nullif(uf, '') AS uf, nullif(municipio, '') AS municipio
+  FROM (SELECT r.*, CASE WHEN length({_ID}) = 14 THEN {_ID} END AS cnpj FROM registry_rows r)
+  JOIN shard_files f ON f.path = shard
+  WHERE cnpj IS NOT NULL AND month IN (SELECT month FROM catalog)
+  ORDER BY cnpj, month, landed_at DESC, shard DESC, line_no DESC
+),
+vals AS (
+  SELECT t.*, ordinal, coalesce(cnaes, []) AS cnaes
+  FROM told t JOIN cal USING (month) LEFT JOIN codes USING (month, cnpj)
+),
+grouped AS (
+  SELECT *, ordinal - row_number() OVER (
+    PARTITION BY cnpj, cnaes, situacao_cadastral, uf, municipio ORDER BY ordinal) AS grp
+  FROM vals
+)
+SELECT cnpj, cnaes, situacao_cadastral, uf, municipio, min(month) AS valid_from_month,
+       nullif(max(month), (SELECT max(month) FROM cal)) AS valid_to_month
+FROM grouped GROUP BY cnpj, cnaes, situacao_cadastral, uf, municipio, grp"""
+
+# The history is computed anew for each time at which a shard landed.
+BITEMPORAL_HISTORY_SQL = f"""{BASE},
+landed AS (
+  SELECT path AS shard, month_dir AS month, landed_at,
+         landed_at > min(landed_at) OVER (PARTITION BY month_dir) + INTERVAL 30 DAY AS late
+  FROM shards WHERE month_dir IN (SELECT month FROM catalog)
+),
+complete AS (
+  SELECT c.month, c.ordinal, max(l.landed_at) AS applied
+  FROM cal c JOIN landed l ON l.month <= c.month AND NOT l.late GROUP BY ALL
+),
+times AS (
+  SELECT t, row_number() OVER (ORDER BY t) AS step, lead(t) OVER (ORDER BY t) AS next_t
+  FROM (SELECT applied AS t FROM complete UNION SELECT landed_at FROM landed WHERE late)
+),
+first_told AS (
+  SELECT month, cnpj, cnae, min(landed_at) AS landed_at
+  FROM rpairs JOIN landed USING (month, shard) GROUP BY ALL
+),
+seen AS (
+  SELECT t.step, p.cnpj, p.cnae, p.month,
+         c.ordinal - row_number() OVER (PARTITION BY t.step, p.cnpj, p.cnae ORDER BY c.ordinal) AS grp
+  FROM first_told p JOIN complete c USING (month) JOIN times t ON c.applied <= t.t AND p.landed_at <= t.t
+),
+last_month AS (SELECT step, max(month) AS month FROM times JOIN complete ON applied <= t GROUP BY step),
+shown AS (
+  SELECT s.step, cnpj, cnae, min(s.month) AS valid_from_month, nullif(max(s.month), any_value(l.month)) AS valid_to_month
+  FROM seen s JOIN last_month l USING (step) GROUP BY s.step, cnpj, cnae, grp
+),
+spans AS (
+  SELECT *, step - row_number() OVER (
+    PARTITION BY cnpj, cnae, valid_from_month, valid_to_month ORDER BY step) AS span
+  FROM shown
+)
+SELECT cnpj, cnae, valid_from_month, valid_to_month, min(t) AS known_from, nullif(max(coalesce(next_t, 'infinity')), 'infinity') AS known_to
+FROM spans JOIN times USING (step) GROUP BY cnpj, cnae, valid_from_month, valid_to_month, span"""
+
 JOB_SQL = {
+    "bitemporal_history": BITEMPORAL_HISTORY_SQL,
+    "establishment_dimension": ESTABLISHMENT_DIMENSION_SQL,
     "explain_empty_lookups": EXPLAIN_EMPTY_LOOKUPS_SQL,
     "snapshot_catalog": SNAPSHOT_CATALOG_SQL,
     "consecutive_months": CONSECUTIVE_MONTHS_SQL,

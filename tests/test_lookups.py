@@ -34,3 +34,15 @@ def test_key_file_lookup_matches_plain_lookups(spark, data_dir):
         assert sorted((r["cnpj"], tuple(r["cnaes"])) for r in rows) == sorted(
             (r["cnpj"], tuple(r["cnaes"])) for r in want.collect())
         assert all(r["status"] == "ok" and r["as_of"] == m for r in rows)
+
+
+def test_codes_as_of_each_rows_own_month(spark):
+    intervals = spark.createDataFrame(
+        [("A", "2", "2023-01", "2023-03"), ("A", "1", "2023-02", None), ("A", "2", "2023-05", None), ("B", "9", "2023-01", "2023-01")],
+        "cnpj string, cnae string, valid_from_month string, valid_to_month string")
+    asked = [("A", "2022-12", []), ("A", "2023-01", ["2"]), ("A", "2023-02", ["1", "2"]), ("A", "2023-02", ["1", "2"]),
+             ("A", "2023-04", ["1"]), ("A", "2030-01", ["1", "2"]), ("B", "2023-02", []), ("C", "2023-02", []),
+             (None, "2023-02", []), ("A", None, [])]
+    rows = spark.createDataFrame([(i, c, m) for i, (c, m, _) in enumerate(asked)], "n long, cnpj string, month string")
+    got = {r["n"]: r["cnaes"] for r in lk.join_codes_as_of(rows, intervals).collect()}
+    assert got == {i: codes for i, (_, _, codes) in enumerate(asked)}
