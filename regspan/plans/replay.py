@@ -92,39 +92,41 @@ def store_as_known_at(ws, cutoff) -> Store:
     return store
 
 
-def changed_months(old: Store, old_months, current: DataFrame, calendar: Calendar) -> list[str]:
-    """Months whose snapshot differs from the stored one, or that the store lacks."""
-    stored = old.read_snapshots(list(old_months)).withColumn("o", F.lit(1))
-    cur = current.withColumn("c", F.lit(1))
+def changed_months(old: Store, new: Store, months: list[str]) -> list[str]:
+    """Those of ``months`` whose snapshots differ between two stores, or that the old one lacks."""
+    known = [m for m in months if old.snapshot_path(m)]
     diff = (
-        stored.join(cur, ["month", "cnpj", "cnae"], "full_outer")
-        .where(F.col("o").isNull() | F.col("c").isNull())
+        old.read_snapshots(known).withColumn("o", F.lit(1))
+        .join(new.read_snapshots(known).withColumn("n", F.lit(1)), ["month", "cnpj", "cnae"], "full_outer")
+        .where(F.col("o").isNull() | F.col("n").isNull())
         .select("month").distinct().collect()
     )
-    changed = {r["month"] for r in diff} | (set(calendar.months) - set(old_months))
-    return sorted(changed)
+    return sorted({r["month"] for r in diff} | (set(months) - set(known)))
 
 
 def late_month_rebuild(ws, cutoff) -> DataFrame:
     """Rebuild history after late shards changed applied months, then switch readers.
 
     Readers follow a pointer to a store root. The job builds the store as known at
-    ``cutoff`` and points readers at it; then it finds the months whose snapshots the
-    later shards change, writes new snapshot builds for those months (sharing the
-    unchanged ones), rebuilds the history in a new store root, and only then moves the
-    pointer. Until the switch readers keep reading the old store unchanged.
+    ``cutoff`` and points readers at it. Only months that got a shard since then are
+    extracted again; the new store shares the other snapshots. The history is rebuilt
+    from the first month that changed, and only then does the pointer move. Until the
+    switch readers keep reading the old store unchanged.
     """
     pointer = ReaderPointer(ws.spark, new_store_root(ws.spark, "readers"))
     old = store_as_known_at(ws, cutoff)
     pointer.switch(old.root)
-    old_months = [m for m in ws.calendar.months if old.snapshot_path(m)]
-    current = sn.build_snapshots(ws.records, ws.calendar)
-    changed = changed_months(old, old_months, current, ws.calendar)
+    landed = shard_listing(ws.files).where(F.col("landed_at") > F.lit(cutoff).cast("timestamp"))
+    touched = {r["month_dir"] for r in landed.select("month_dir").distinct().collect()}
+    months = [m for m in ws.calendar.months if m in touched or not old.snapshot_path(m)]
+    new = Store(ws.spark, new_store_root(ws.spark, "rebuilt"))
+    if untouched := [m for m in ws.calendar.months if m not in months]:
+        new.share_snapshots(old, untouched)
+    if months:
+        new.write_snapshots(sn.build_snapshots(ws.records, Calendar(tuple(months))), months)
+    changed = changed_months(old, new, months)
     if not changed:
         return old.read_intervals()
-    new = Store(ws.spark, new_store_root(ws.spark, "rebuilt"))
-    new.share_snapshots(old, [m for m in old_months if m not in changed])
-    new.write_snapshots(current.where(F.col("month").isin(changed)), changed)
     rebuild_from(new, old, ws.calendar, changed[0])
     pointer.switch(new.root)
     return Store(ws.spark, pointer.current()).read_intervals()
