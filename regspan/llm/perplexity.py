@@ -224,7 +224,7 @@ def costs_of(texts: Joined, models: np.ndarray, grams: np.ndarray, costs: np.nda
 
 
 def _measure(docs: DataFrame) -> DataFrame:
-    """Rule counts and log-perplexity of each row (doc_id, model, text)."""
+    """Rule counts, log-perplexity and a digest of the text of each row (doc_id, model, text)."""
     model = kneser_ney(stored(count_ngrams(docs), "ngrams"))
     total = model.agg(F.sum("uses")).first()[0] or 0
     frequent = F.col("uses") * FREQUENT >= total
@@ -241,13 +241,15 @@ def _measure(docs: DataFrame) -> DataFrame:
 
     schema = ", ".join(f"{c} long" for c in COUNTS) + ", n_bytes long, cost double, rare array<long>"
     apply = text_function(schema, lambda: measure)
-    rows = stored(docs.select("doc_id", "model", F.monotonically_increasing_id().alias("row"), apply("model", "text").alias("m"))
-                  .select("doc_id", "model", "row", "m.*"), "rules")
+    rows = stored(docs.select("doc_id", "model", F.monotonically_increasing_id().alias("row"),
+                              F.xxhash64("text").alias("digest"), apply("model", "text").alias("m"))
+                  .select("doc_id", "model", "row", "digest", "m.*"), "rules")
     rare = (rows.select("row", F.explode("rare").alias("gram"))
             .join(model.where(~frequent).select("gram", F.col("cost").alias("more")).hint("merge"), "gram")
             .groupBy("row").agg(F.sum("more").alias("more")))
     cost = (F.col("cost") + F.coalesce("more", F.lit(0.0))) / F.greatest("n_bytes", F.lit(1))
-    return rows.drop("rare").join(rare.hint("merge"), "row", "left").select("doc_id", "model", *COUNTS, cost.alias("log_perplexity"))
+    return rows.drop("rare").join(rare.hint("merge"), "row", "left").select(
+        "doc_id", "model", "digest", *COUNTS, cost.alias("log_perplexity"))
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
@@ -255,7 +257,8 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and
     log_perplexity for each row. Null and empty texts have no words and fail the rules. Rows without a
-    language share one model with the rare languages. The bands come from documents that pass the rules.
+    language share one model with the rare languages. The bands come from the distinct texts that pass the rules,
+    so copies of a text don't move them.
     """
     n_docs = docs.count()
     common = [r.lang for r in docs.where("lang is not null").groupBy("lang").count()
@@ -263,7 +266,7 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     model = F.coalesce(F.array_position(F.lit(common).cast("array<string>"), F.col("lang")), F.lit(0))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = stored(_measure(docs.select("doc_id", "text", model.cast("long").alias("model"))).withColumn("base_failed", failed), "scores")
-    good = rows.where(~F.col("base_failed"))
+    good = rows.where(~F.col("base_failed")).groupBy("model", "digest").agg(F.min("log_perplexity").alias("log_perplexity"))
     middle = good.groupBy("model").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
     band = good.join(F.broadcast(middle), "model").groupBy("model", "middle").agg(
         F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("middle")), 0.5, 10_000).alias("distance"))

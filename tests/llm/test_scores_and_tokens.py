@@ -64,6 +64,11 @@ def test_quality_rules(spark):
     assert all(got[len(ODD) + i]["kept"] for i in range(40))
 
 
+def test_copies_do_not_narrow_the_band(spark):
+    texts = [prose(0, 80)] * 60 + [prose(i, 60 + i) for i in range(1, 41)]
+    assert all(r["kept"] for r in perplexity.apply_quality_rules(corpus(spark, texts)).collect())
+
+
 def plain_kneser_ney(grams):
     """Probability of each n-gram, straight from the definition."""
     levels = [Counter(g[1:] for g in set(grams))]
