@@ -115,6 +115,7 @@ class Model:
     learned: Learned
     trees: Trees
     calibration: Calibration
+    informed: bool  # whether the sample had both toxic and other documents
 
     def score(self, texts: list) -> np.ndarray:
         find = self.learned.index.get
@@ -132,12 +133,16 @@ def fit(sample: DataFrame) -> Model:
     y = np.array([r.label for r in rows], float)
     rest = np.arange(len(y)) % 5 == 4
     trees = fit_trees(x[~rest], y[~rest])
-    return Model(learned, trees, fit_isotonic(trees.margin(x[rest]), y[rest]))
+    return Model(learned, trees, fit_isotonic(trees.margin(x[rest]), y[rest]), len(np.unique(y)) > 1)
 
 
-def score_function(docs: DataFrame, labels: DataFrame, training_rows: int):
-    """Fit on the labelled documents outside the held-out fifth; a column function from text to score."""
-    model = fit(labelled_sample(docs, labels, "toxic", in_fold("doc_id", 5, 0), training_rows))
+def fit_labelled(docs: DataFrame, labels: DataFrame, training_rows: int) -> Model:
+    """Fit on the labelled documents outside the held-out fifth."""
+    return fit(labelled_sample(docs, labels, "toxic", in_fold("doc_id", 5, 0), training_rows))
+
+
+def score_function(model: Model):
+    """A column function from text to score."""
     return text_function("score double", lambda: lambda texts: [model.score(texts)])
 
 
@@ -148,7 +153,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = 20_0
     (1 from a score of 0.5). Null and empty texts get the score of a text without words. At most
     ``training_rows`` labelled documents are used to fit; without any, every score is about 0.5.
     """
-    score = score_function(docs, labels, training_rows)
+    score = score_function(fit_labelled(docs, labels, training_rows))
     return (docs.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), score("text").score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
@@ -156,7 +161,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = 20_0
 def keep_clean(docs: DataFrame, labels: DataFrame, training_rows: int = 20_000) -> DataFrame:
     """The rows of ``docs`` whose toxicity score is under 0.5, with all their columns.
 
-    Without labelled documents nothing is known to be toxic, and every row stays.
+    Unless both toxic and other documents are labelled, nothing tells them apart, and every row stays.
     """
-    score = score_function(docs, labels, training_rows)
-    return docs.where(score("text").score < 0.5)
+    model = fit_labelled(docs, labels, training_rows)
+    return docs.where(score_function(model)("text").score < 0.5) if model.informed else docs

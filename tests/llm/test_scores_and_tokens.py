@@ -38,7 +38,10 @@ def test_scores_without_labels_and_with_odd_texts(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for scores in (toxicity.score_toxicity(docs, labels), quality.score_quality(docs, labels)):
         assert {r["doc_id"] for r in scores.collect() if 0.4 < r["score"] < 0.6} == set(range(len(ODD)))
-    assert toxicity.keep_clean(docs, labels).columns == docs.columns
+    one_kind = [spark.createDataFrame([(i, toxic) for i in range(len(ODD))], "doc_id long, toxic int") for toxic in (None, 0, 1)]
+    for useless in (labels, *one_kind):
+        left = toxicity.keep_clean(docs, useless)
+        assert left.columns == docs.columns and left.count() == len(ODD)
     told = by_id(language.identify_language(docs))
     assert [told[i]["lang_pred"] for i in range(5)] == ["und", "und", "und", "en", "und"]
 
