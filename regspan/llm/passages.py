@@ -1,8 +1,9 @@
 """Find passages that repeat across documents, also with small changes, by collinear chaining.
 
 Seeds are k-mers of words that winnowing picks from every text, so any run of 16 equal words shares one.
-Each seed is matched with its first occurrence in the corpus only, so a passage in a million documents
-gives a million matches and no pairs. Matches of two documents are chained in order with a cost for gaps.
+Each seed is matched with its first occurrence in the corpus, and with the first ones that follow or precede
+the same seed as it does. So a passage whose seeds all occur in earlier, unrelated documents still leads to one
+that shares it, and a passage in a million documents gives at most three million matches and no pairs. Matches of two documents are chained in order with a cost for gaps.
 The words around its seeds travel with each match; they align the stretches between seeds and find the ends.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regspan.llm.batches import TEXTS, sorted_groups, stored
-from regspan.llm.words import lower_ascii, span_hashes, spans, text_bytes, windows
+from regspan.llm.words import lower_ascii, mix, span_hashes, spans, text_bytes, windows
 
 #: Words of a seed; seeds of which one is picked; words kept on each side of a seed.
 SEED, WINDOW, SIDE = 5, 12, 8
@@ -26,19 +27,22 @@ GAP = 0.25
 
 
 def seeds(text: str | None) -> tuple[np.ndarray, ...]:
-    """Positions and hashes of the picked seeds, and one byte of hash for each of the words around them."""
+    """Positions and hashes of the picked seeds, hashes of each with the seed before it and with the one after
+    it, and one byte of hash for each of the words around them."""
     data = lower_ascii(text_bytes(text))
     words = span_hashes(data, *spans(data))
     found = windows(words, SEED)
     if not len(found):
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 6
     view = np.lib.stride_tricks.sliding_window_view(found, min(WINDOW, len(found)))
     at = np.unique(view.argmin(1) + np.arange(len(view)))
     at = at[np.concatenate([[True], found[at[1:]] != found[at[:-1]]])]  # a word said over and over has one seed
     marks = np.concatenate([np.zeros(SIDE, np.uint8), words.astype(np.uint8) | 1, np.zeros(SIDE, np.uint8)])
     around = np.lib.stride_tricks.sliding_window_view(marks, SIDE)
     before, after = (np.ascontiguousarray(around[i]).view(np.int64)[:, 0] for i in (at, at + SIDE + SEED))
-    return at, found[at].view(np.int64), before, after
+    picked = np.concatenate([[np.uint64(0)], found[at], [np.uint64(0)]])
+    pairs = mix(mix(picked[:-1]) + picked[1:])  # inverted for the first seed of a pair, as its place is another
+    return at, found[at].view(np.int64), pairs[:-1].view(np.int64), (~pairs[1:]).view(np.int64), before, after
 
 
 def _seed_rows(docs: DataFrame) -> DataFrame:
@@ -48,11 +52,28 @@ def _seed_rows(docs: DataFrame) -> DataFrame:
                 part = batch.slice(start, TEXTS)
                 found = [seeds(t) for t in part.column(1).to_pylist()]
                 ids = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
-                at, seed, before, after = (np.concatenate(c) for c in zip(*found, strict=True))
-                yield pa.RecordBatch.from_pydict({"doc_id": ids, "at": at.astype(np.int32), "seed": seed, "before": before, "after": after})
+                at, *hashes = (np.concatenate(c) for c in zip(*found, strict=True))
+                names = ("seed", "follows", "precedes", "before", "after")
+                yield pa.RecordBatch.from_pydict({"doc_id": ids, "at": at.astype(np.int32), **dict(zip(names, hashes, strict=True))})
 
     return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(rows, "doc_id long, at int, seed long, before long, after long"))
+            .mapInArrow(rows, "doc_id long, at int, seed long, follows long, precedes long, before long, after long"))
+
+
+def _meet(rows: DataFrame) -> DataFrame:
+    """The rows whose ``seed`` several documents hold, with the first document and place that hold it."""
+    place = (F.col("doc_id").cast("decimal(38,0)") * F.lit(2**31).cast("decimal(12,0)") + F.col("at")).cast("decimal(38,0)")
+    shared = stored(rows.groupBy("seed").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last"), F.min(place).alias("place"))
+                    .where("other < last").select("seed", "other", "place"), "shared_seeds")
+    return stored(rows.join(shared.hint("merge"), "seed").withColumn("first", place == F.col("place")), "matches")
+
+
+def _matches(met: DataFrame) -> DataFrame:
+    """Each row of later documents with the position and the words around its seed in the first document."""
+    first = met.where("first").select("seed", F.col("at").alias("other_at"), F.col("before").alias("other_before"),
+                                      F.col("after").alias("other_after")).dropDuplicates(["seed"])
+    return (met.where("doc_id <> other").select("seed", "doc_id", "at", "before", "after", "other")
+            .join(stored(first, "first_seeds"), "seed").drop("seed"))
 
 
 class _Fenwick:
@@ -150,21 +171,18 @@ def find_passages(docs: DataFrame, least_words: int = 40, least_identity: float
     it, the one with the smallest id. Words are compared with A-Z lower-cased. Texts that are null or under
     five words, and rows without an id, have none. The ids must be integers.
     """
-    rows = _seed_rows(docs)
-    place = F.col("doc_id").cast("decimal(38,0)") * F.lit(2**31).cast("decimal(12,0)") + F.col("at")
-    shared = stored(rows.groupBy("seed").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last"), F.min(
-        place.cast("decimal(38,0)")).alias("place")).where("other < last").select("seed", "other", "place"), "shared_seeds")
-    met = stored(rows.join(shared.hint("merge"), "seed").withColumn("first", place.cast("decimal(38,0)") == F.col("place")).drop("place"), "matches")
-    first = met.where("first").select("seed", F.col("at").alias("other_at"), F.col("before").alias("other_before"),
-                                      F.col("after").alias("other_after")).dropDuplicates(["seed"])
-    matches = met.where("doc_id <> other").drop("first").join(stored(first, "first_seeds"), "seed").drop("seed")
+    met = _meet(_seed_rows(docs))
+    # Two seeds stand side by side in several documents only if each of them does.
+    beside = _meet(met.select("doc_id", "at", F.explode(F.array("follows", "precedes")).alias("seed"), "before", "after"))
+    matches = _matches(met).unionByName(_matches(beside))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc in sorted_groups(batches, "doc_id"):
-            at, other = doc["at"].to_numpy(), doc["other"].to_numpy()
+            at, other, other_at = (doc[c].to_numpy() for c in ("at", "other", "other_at"))
             if at[-1] - at[0] + SEED + 2 * SIDE < least_words:
                 continue
-            order = np.lexsort((at, other))
+            order = np.lexsort((other_at, at, other))
+            order = order[np.append(True, np.any([np.diff(c[order]) != 0 for c in (at, other, other_at)], 0))]
             cuts = [0, *(np.flatnonzero(np.diff(other[order])) + 1).tolist(), len(order)]
             here, there = (doc[c].to_numpy()[order].tolist() for c in ("at", "other_at"))
             raw = [np.ascontiguousarray(doc[c].to_numpy()[order]).tobytes() for c in ("before", "after", "other_before", "other_after")]
@@ -180,19 +198,24 @@ def find_passages(docs: DataFrame, least_words: int = 40, least_identity: float
 
 
 def _join(doc_id: int, parts: list[tuple[int, int, int, int]], least_words: int, least_identity: float) -> Iterator[pa.RecordBatch]:
-    """Join a document's aligned chains that touch, whatever documents they lead to, into its passages."""
+    """Join a document's aligned chains that touch, whatever documents they lead to, into its passages.
+
+    Where chains overlap, the one with the larger share of matched words counts.
+    """
+    base = min(p[0] for p in parts)
+    share = np.zeros(max(p[1] for p in parts) - base)
+    for start, end, matched, _ in parts:
+        own = share[start - base:end - base]
+        np.maximum(own, min(1.0, matched / (end - start)), out=own)
     found: list[list] = []
-    for start, end, matched, other in parts:
+    for start, end, _, other in parts:
         if found and start <= found[-1][1] + 2:
-            last = found[-1]
-            if end > last[1]:
-                last[2] += matched * (end - max(start, last[1])) / (end - start)
-                last[1] = end
-            last[3].add(other)
+            found[-1][1] = max(found[-1][1], end)
+            found[-1][2].add(other)
         else:
-            found.append([start, end, matched, {other}])
-    kept = [(doc_id, a, b - a, min(1.0, m / (b - a)), sorted(o)) for a, b, m, o in found
-            if b - a >= least_words and m >= least_identity * (b - a)]
+            found.append([start, end, {other}])
+    kept = [(doc_id, a, b - a, identity, sorted(o)) for a, b, o in found
+            if b - a >= least_words and (identity := float(share[a - base:b - base].mean())) >= least_identity]
     if kept:
         names = ("doc_id", "first_word", "n_words", "identity", "other_ids")
         types = (pa.int64(), pa.int32(), pa.int32(), pa.float64(), pa.list_(pa.int64()))

@@ -98,6 +98,15 @@ def test_passages(spark):
     assert abs(got[0]["first_word"] - 30) <= 3 and abs(got[0]["n_words"] - 70) <= 6
 
 
+def test_passage_whose_seeds_occur_in_earlier_documents(spark):
+    passage = prose(5, 55).split(" ")
+    texts = [*(" ".join(passage[k:k + 5]) for k in range(51)), *(" ".join([prose(n, 40), *passage, prose(n + 1, 40)]) for n in (300, 400))]
+    got = by_id(passages.find_passages(corpus(spark, texts)))
+    row = got[len(texts) - 1]
+    assert len(texts) - 2 in row["other_ids"] and row["identity"] > 0.95
+    assert abs(row["first_word"] - 40) <= 3 and abs(row["n_words"] - 55) <= 6
+
+
 def test_empty_tables(spark):
     none = corpus(spark, ["x"]).limit(0)
     for operator in (exact_dedup.find_copies, line_dedup.drop_repeated_lines, near_copies.join_near_copies,
