@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -72,12 +73,24 @@ def test_copies_do_not_narrow_the_band(spark):
     assert all(r["kept"] for r in perplexity.apply_quality_rules(corpus(spark, texts)).collect())
 
 
+def test_random_letters_of_any_script_are_rejected(spark):
+    """Made-up texts of common words, and one of random letters in words of the same lengths."""
+    draw = random.Random(1)
+    for common in ("река камень город зелёный свет бумага поезд дом рынок облако и на тихий вечер".split(),
+                   "ποτάμι πέτρα πόλη πράσινο φως χαρτί τρένο σπίτι αγορά σύννεφο και στο ήσυχο βράδυ".split()):
+        letters = sorted(set("".join(common)))
+        texts = [" ".join(draw.choices(common, k=150)) for _ in range(40)]
+        texts.append(" ".join("".join(draw.choices(letters, k=len(w))) for w in texts[0].split()))
+        kept = {i: r["kept"] for i, r in by_id(perplexity.apply_quality_rules(corpus(spark, texts))).items()}
+        assert not kept.pop(40) and sum(kept.values()) >= 39
+
+
 def plain_kneser_ney(grams):
     """Probability of each n-gram, straight from the definition."""
     levels = [Counter(g[1:] for g in set(grams))]
     while len(next(iter(levels[-1]))) > 1:
         levels.append(Counter(g[1:] for g in levels[-1]))
-    known = {(): 1 / 32}
+    known = {(): 1 / len(levels[-1])}
     for level in reversed(levels):
         n = Counter(level.values())
         y = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0
@@ -99,7 +112,7 @@ def test_perplexity_matches_the_definition(spark, monkeypatch, frequent):
     got = by_id(perplexity.apply_quality_rules(docs))
 
     def grams(text):
-        data = perplexity._CLASS[np.frombuffer((text or "").encode(), np.uint8)].tolist()
+        data = [int(perplexity._CLASS[ord(c)]) for c in text or ""]
         padded = [26] * perplexity.ORDER + data
         return [tuple(padded[i:i + perplexity.ORDER + 1]) for i in range(len(data))]
 
