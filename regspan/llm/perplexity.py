@@ -1,7 +1,7 @@
 """Quality rules: repetition counts, then a band of n-gram perplexity for each language.
 
 Spark counts a modified Kneser-Ney model over the letters of all scripts from all documents: one model for each
-language with at least a 32nd of them and one for the rest. The number of n-grams grows with the corpus, so
+language and one for texts without a language. The number of n-grams grows with the corpus, so
 the model stays a table. Only the n-grams that make up a fixed share of all text are sent to every task, as
 arrays sorted by their 64-bit hashes; their number has a bound. The rare ones
 that a document holds are joined with the table, where for want of frequent keys no task gets more than others.
@@ -289,20 +289,16 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     """Judge every document by repetition rules and its language's perplexity band.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and
-    log_perplexity for each row. Null and empty texts have no words and fail the rules. Rows without a
-    language share one model with the rare languages. The bands come from the distinct texts that pass the rules,
+    log_perplexity for each row. Null and empty texts have no words and fail the rules. Each language has
+    a model and a band of its own; rows without a language share one. The bands come from the distinct texts that pass the rules,
     so copies of a text don't move them.
     """
-    n_docs = docs.count()
-    common = [r.lang for r in docs.where("lang is not null").groupBy("lang").count()
-              .where(F.col("count") * 32 >= n_docs).orderBy("lang").collect()]  # at most 32 rows
-    model = F.coalesce(F.array_position(F.lit(common).cast("array<string>"), F.col("lang")), F.lit(0))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = stored(_measure(docs.select("doc_id", "text", model.cast("long").alias("model"))).withColumn("base_failed", failed), "scores")
+    rows = stored(_measure(docs.select("doc_id", "text", F.xxhash64("lang").alias("model"))).withColumn("base_failed", failed), "scores")
     good = rows.where(~F.col("base_failed")).groupBy("model", "digest").agg(F.min("log_perplexity").alias("log_perplexity"))
     middle = good.groupBy("model").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
     band = good.join(F.broadcast(middle), "model").groupBy("model", "middle").agg(
-        F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("middle")), 0.5, 10_000).alias("distance"))
+        (-F.percentile_approx(-F.abs(F.col("log_perplexity") - F.col("middle")), 0.5, 10_000)).alias("distance"))  # of two, the larger
     inside = F.abs(F.col("log_perplexity") - F.col("middle")) <= SPREAD * F.col("distance") + 1e-9
     return rows.join(F.broadcast(band), "model", "left").select(
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"), "log_perplexity")

@@ -85,6 +85,15 @@ def test_random_letters_of_any_script_are_rejected(spark):
         assert not kept.pop(40) and sum(kept.values()) >= 39
 
 
+def test_a_language_is_judged_alone(spark):
+    texts = [prose(i, 60) for i in range(6)] + [prose(i, 50) for i in range(100, 170)]
+    docs = corpus(spark, texts).selectExpr("doc_id", "text", "case when doc_id < 2 then 'a' when doc_id < 4 then 'b' else 'en' end lang")
+    among, alone = (by_id(perplexity.apply_quality_rules(d)) for d in (docs, docs.where("lang = 'a'")))
+    for i in range(2):
+        assert among[i]["kept"] and alone[i]["kept"]
+        assert among[i]["log_perplexity"] == pytest.approx(alone[i]["log_perplexity"], rel=1e-5)
+
+
 def plain_kneser_ney(grams):
     """Probability of each n-gram, straight from the definition."""
     levels = [Counter(g[1:] for g in set(grams))]
