@@ -104,7 +104,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int =
 
     ``docs`` has doc_id, size and ``sources`` (array of names, null allowed as a name). Sources are
     weighted in code-point order, null last. The plan holds the set's source sizes and targets, the uses
-    of every document (``whole``), and the last large and small document in seeded order used once more. Only
+    of every document (``whole``), and the large documents and the last small one in seeded order used once more. Only
     totals reach the driver: one row for each set of sources.
     """
     rows = stored(docs.select("doc_id", "size", "sources"), "mix")
@@ -123,8 +123,13 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int =
     keyed = (rows.join(F.broadcast(plan), "sources")
              .select("sources", "rest", "size", _order("size", "total", seed).alias("o")))
     running = F.sum("size").over(W.partitionBy("sources").orderBy("o", "size").rowsBetween(W.unboundedPreceding, 0))
-    large = (keyed.where("o.bucket = 0").withColumn("running", running).where("running <= rest")  # at most 100 rows a set
-             .groupBy("sources").agg(F.max("o").alias("last_large"), F.max("running").alias("given")))
+    listed = (keyed.where("o.bucket = 0").groupBy("sources", "rest", "o").agg(F.sum("size").alias("size"))  # at most 100 rows a set
+              .groupBy("sources", "rest").agg(F.sort_array(F.collect_list(F.struct("o", "size"))).alias("listed")))
+    none = F.filter(F.transform("listed", lambda d: d["o"]), lambda _: F.lit(False))
+    fitting = F.aggregate("listed", F.struct(F.lit(0).cast("long").alias("given"), none.alias("large")), lambda used, d: F.when(
+        used["given"] + d["size"] <= F.col("rest"),
+        F.struct((used["given"] + d["size"]).alias("given"), F.concat(used["large"], F.array(d["o"])).alias("large"))).otherwise(used))
+    large = listed.select("sources", fitting.alias("used")).select("sources", "used.*")
     small = (keyed.where("o.bucket > 0").join(F.broadcast(large.select("sources", "given")), "sources", "left")
              .withColumn("rest", F.col("rest") - F.coalesce("given", F.lit(0))))
     before = F.sum("words").over(W.partitionBy("sources").orderBy("bucket")) - F.col("words")
@@ -140,7 +145,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int =
 
 def _order(size: str, total: str, seed: int) -> Column:
     """A document's place in the seeded order of its set. Those over a hundredth of the set come first, so
-    that small ones settle the remainder: of the large ones, only as many are used as fit."""
+    that small ones settle the remainder: a large one that doesn't fit is passed over."""
     place = F.xxhash64(F.lit(seed), F.col("doc_id"))
     bucket = F.when(F.col(size) * 100 > F.col(total), 0).otherwise(1 + F.pmod(place, F.lit(_BUCKETS)))
     return F.struct(bucket.cast("int").alias("bucket"), place.alias("place"), F.col("doc_id").alias("doc_id"))
@@ -152,8 +157,8 @@ def _mixed(docs: DataFrame, weights: Sequence[float], seed: int) -> DataFrame:
     sized = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", word_count("text").alias("size"), sources.alias("sources"))
     plan = stored(plan_mix(sized, weights, seed), "mix_plan")
     order = _order("size", "total", seed)
-    last = F.when(order.bucket == 0, F.col("last_large")).otherwise(F.col("last_small"))
-    more = F.coalesce(order <= last, F.lit(False)).cast("long")
+    chosen = F.when(order.bucket == 0, F.array_contains("large", order)).otherwise(order <= F.col("last_small"))
+    more = F.coalesce(chosen, F.lit(False)).cast("long")
     copies = F.when(F.col("size") > 0, F.col("whole") + more).otherwise(0).cast("long")
     return sized.join(F.broadcast(plan), "sources").withColumn("copies", copies)
 

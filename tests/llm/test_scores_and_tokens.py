@@ -193,3 +193,11 @@ def test_mix(spark):
     mixed = mixing.repeat_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in first.values())
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_long_documents_that_do_not_fit_are_passed_over(spark):
+    texts = [prose(i, 50 if i % 11 else 500) for i in range(33)]
+    docs = corpus(spark, texts).selectExpr("doc_id", "text", "substr('abc', int(doc_id / 11) + 1, 1) source")
+    for seed in range(4):
+        rows = [r for r in mixing.mix_sources(docs, seed=seed).collect() if r["doc_id"] >= 22]
+        assert rows[0]["targets"] == [375] and sum(r["size"] * r["copies"] for r in rows) == 350
