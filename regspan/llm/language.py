@@ -8,9 +8,8 @@ shortest code wins. All trees share sorted tables with one column of costs for e
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from regspan.llm.batches import text_function
 from regspan.llm.training import in_fold
 
 CONTEXT = 4
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -82,12 +81,16 @@ def _folded(text: str | None) -> bytes:
 
 def train(docs: DataFrame, held_out, bytes_per_language: int = 500_000) -> ContextTrees | None:
     """Build trees from about ``bytes_per_language`` of text with a known language, outside the held-out
-    fold. Documents are taken by a hash of their id, each language at its own rate; None without any."""
-    known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out).select("doc_id", "lang", "text")
-    sizes = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("total"))  # one row per language
+    fold. Documents are taken by a hash of their id, each language at its own rate, and of each language at
+    least one; of a text, no more than ``bytes_per_language`` characters are learned. None without any."""
     draw = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) + 0.5) / (1 << 30)
-    rows = (known.join(F.broadcast(sizes), "lang").where(draw * F.col("total") < bytes_per_language)
-            .where(F.octet_length("text") <= bytes_per_language).select("lang", "text").collect())
+    known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out).select(
+        "lang", "text", draw.alias("draw"))
+    sizes = known.groupBy("lang").agg(  # one row per language
+        F.sum(F.octet_length("text")).alias("total"), F.min("draw").alias("first"))
+    taken = (F.col("draw") * F.col("total") < bytes_per_language) | (F.col("draw") == F.col("first"))
+    rows = (known.join(F.broadcast(sizes), "lang").where(taken)
+            .select("lang", F.substring("text", 1, bytes_per_language).alias("text")).collect())
     texts: dict[str, list[bytes]] = {}
     for r in rows:
         texts.setdefault(r.lang, []).append(_folded(r.text))
@@ -99,7 +102,8 @@ def identify_language(docs: DataFrame, bytes_per_language: int = 500_000) -> Dat
 
     Returns doc_id, held_out, lang_pred and score for each row. The score is the probability of the
     predicted language if all are equally likely beforehand and each byte counts a tenth, as bytes of a
-    text depend on each other. Texts that are null or have no letter get ``und`` and 0.
+    text depend on each other. Texts that are null or have no letter get ``und`` and 0. Of languages with equal
+    code lengths, the first by name wins. Repeated rows each get a row; very long texts are coded piece by piece.
     """
     held_out = in_fold("doc_id", 4, 2)
     trees = docs.sparkSession.sparkContext.broadcast(train(docs, held_out, bytes_per_language))

@@ -47,6 +47,15 @@ def test_scores_without_labels_and_with_odd_texts(spark):
     assert [told[i]["lang_pred"] for i in range(5)] == ["und", "und", "und", "en", "und"]
 
 
+def test_languages_with_few_long_texts_and_texts_without_letters(spark):
+    rows = [(i, "the cat sat on the mat and the dog ran after it " * 3, "en") for i in range(20)]
+    rows += [(100 + i, "o gato dorme na cama e o cachorro corre atras dele " * 200, "pt") for i in range(8)]
+    rows += [(200, "\u00bd \u00b2 \u2460 12", None), (201, "\u2167", None), (202, "o cachorro dorme", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    told = by_id(language.identify_language(docs, bytes_per_language=2_000))
+    assert [told[i]["lang_pred"] for i in (0, 100, 200, 201, 202)] == ["en", "pt", "und", "und", "pt"]
+
+
 def rules(text):
     words = WORD.findall(text or "")
     triples = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
