@@ -28,7 +28,9 @@ ORDER = 5
 #: An n-gram is frequent if it makes up at least one part in so many of all n-grams; so there are no more than that.
 FREQUENT = 1 << 22
 #: N-grams that a task adds up at a time.
-CHUNK = 1 << 21
+CHUNK = 1 << 18
+#: Rows in each batch that a task sends.
+SENT = 1 << 16
 #: A document is rejected when its log-perplexity is further from its language's median than this many
 #: times the median distance.
 SPREAD = 8.0
@@ -131,10 +133,12 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
 
-        def total() -> pa.RecordBatch:
+        def total() -> Iterator[pa.RecordBatch]:
             columns = _add_up(held)[1:]
             held.clear()
-            return pa.RecordBatch.from_pydict(dict(zip([*GRAM, "uses"], columns, strict=True)))
+            for start in range(0, len(columns[0]), SENT):
+                part = (c[start:start + SENT] for c in columns)
+                yield pa.RecordBatch.from_pydict(dict(zip([*GRAM, "uses"], part, strict=True)))
 
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
@@ -144,9 +148,9 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
                     gram = texts.ngrams(models[rows], ORDER + 1)[:3]
                     held.append(_add_up([(hashes_of(*gram), *gram, np.ones(len(gram[0]), np.int64))]))
                     if sum(len(h[0]) for h in held) >= CHUNK:
-                        yield total()
+                        yield from total()
         if held:
-            yield total()
+            yield from total()
 
     return (docs.select("model", "text").mapInArrow(count, "model long, high long, low long, uses long")
             .groupBy(*GRAM).agg(F.sum("uses").alias("uses")))
