@@ -263,9 +263,7 @@ def scd_bootstrap(spark: SparkSession, folder: str, month: str | None = None) ->
 def _store_up_to(ws: Workspace, month: str, label: str) -> Store:
     """A new store holding the one-pass history up to ``month``, sharing snapshots."""
     store = ws.new_store(label)
-    store.append_log_rows([
-        ("snapshot", m, p, None, "shared") for m, p in ws.store.snapshot_entries().items()
-    ])
+    store.share_snapshots(ws.store, ws.calendar.months)
     cut = ws.calendar.upto(month)
     hx.scd_backfill(store, ws.store.read_snapshots(list(cut.months)), cut)
     return store

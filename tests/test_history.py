@@ -7,6 +7,7 @@ from regspan.operators import intervals as iv
 from regspan.operators import lookup as lk
 from regspan.operators.snapshots import build_snapshots
 from regspan.plans import history as hx
+from regspan.plans import jobs
 from regspan.plans.store import Store, StoreError, new_store_root
 from regspan.sources.catalog import Calendar
 from synthetic import HISTORY, A, B, C, tables
@@ -199,3 +200,19 @@ def test_one_closing_month_is_written_by_many_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(spark.read.parquet(path).inputFiles()) > 1
+
+
+def test_a_loaded_month_may_have_no_pairs(spark, tmp_path):
+    """The middle month holds only a record without codes; so does the one before the last."""
+    months = {"2020-01": [(A, "1111111", None)], "2020-02": [(A, "0000000", None)], "2020-03": [(A, "1111111", None)],
+              "2020-05": [(A, "", None)], "2020-06": [(A, "1111111", None), (B, "2222222", None)]}
+    for table, name in zip(tables(spark, months), ("registry_rows", "shard_files"), strict=True):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = [(A, "1111111", "2020-01", "2020-01"), (A, "1111111", "2020-03", "2020-03"),
+                (A, "1111111", "2020-06", None), (B, "2222222", "2020-06", None)]
+    assert sorted(rows(jobs.scd_update(spark, str(tmp_path))), key=str) == expected
+    ws = jobs.workspace(spark, str(tmp_path))
+    store = jobs._store_up_to(ws, "2020-06", "no-pairs")
+    st = store.state()
+    store.publish(st.month, store.path("open", "lost"), list(st.history), "lost")
+    assert rows(hx.scd_recover(store)) == expected[2:]
