@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regspan.llm import (
-    bpe, exact_dedup, language, line_dedup, mixing, near_copies, passages, perplexity, quality, toxicity,
+    bpe, clusters, exact_dedup, language, line_dedup, mixing, near_copies, passages, perplexity, quality, toxicity,
 )
 
 
@@ -23,6 +23,10 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
 def tokenizer_path() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -79,3 +83,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of every document that an earlier one holds too."""
     return passages.find_passages(documents(spark, folder))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector after five rounds around 40 centroids."""
+    return clusters.cluster_vectors(embeddings(spark, folder))
