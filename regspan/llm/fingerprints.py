@@ -75,6 +75,18 @@ def fingerprint(text: str | Column) -> Column:
     return text_function("value string", lambda: lambda texts: [[to_text(fingerprint_of(t)) for t in texts]])(text)["value"]
 
 
+def compare_texts(*texts: str | Column) -> Column:
+    """For the texts of each row, their ``fingerprints`` and how ``near`` each one is to the first: a struct of two arrays.
+
+    This takes one pass over all texts, where ``fingerprint`` and ``likeness`` would take one for each column.
+    """
+    def compare(*columns: list[str | None]) -> list[list]:
+        prints = [[to_text(fingerprint_of(t)) for t in row] for row in zip(*columns, strict=True)]
+        return [prints, [[_likeness(row[0], p) for p in row] for row in prints]]
+
+    return text_function("fingerprints array<string>, near array<double>", lambda: compare)(*texts)
+
+
 def with_paragraphs(left: str | Column, right: str | Column) -> Column:
     """The fingerprint of a text after the paragraphs of another one are inserted anywhere, from both fingerprints."""
     return _of_prints("string", lambda a, b: to_text(tuple(x + y for x, y in zip(from_text(a), from_text(b), strict=True))))(left, right)

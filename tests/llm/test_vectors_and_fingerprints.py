@@ -101,6 +101,9 @@ def test_fingerprints_follow_paragraphs(spark):
     at = len(ODD)
     docs = corpus(spark, texts).withColumn("p", fingerprints.fingerprint("text"))
     prints = [r["p"] for r in docs.orderBy("doc_id").collect()]
+    both = docs.select(fingerprints.compare_texts("text", F.reverse("text"), "text").alias("c"), "p", fingerprints.fingerprint(F.reverse("text")).alias("q"))
+    for r in both.select("*", fingerprints.likeness("p", "q").alias("near")).collect():
+        assert r["c"]["fingerprints"] == [r["p"], r["q"], r["p"]] and r["c"]["near"] == [1, r["near"], 1]
     assert prints[at] == prints[at + 1] != prints[at + 2]
     assert prints[0] == prints[1] == prints[at + 3]
     assert len(set(prints)) == len(texts) - 3
