@@ -16,6 +16,7 @@ from regspan.operators.intervals import INTERVAL_SCHEMA, PAIR, backfill
 from regspan.operators.snapshots import build_snapshots
 from regspan.plans.store import REPORT_SCHEMA, ReaderPointer, State, Store, StoreError, new_build_id
 from regspan.sources.catalog import Calendar, zip_member_select
+from regspan.sources.landing import list_landing_folder
 from regspan.sources.registry import archive_records
 
 
@@ -247,12 +248,15 @@ def backfill_range(store: Store, snapshots_store: Store, calendar: Calendar, sta
     return scd_backfill(store, snapshots_store.read_snapshots(list(cut.months)), cut)
 
 
-def load_archives(spark: SparkSession, base: str, landing: str, files: DataFrame) -> DataFrame:
+def load_archives(spark: SparkSession, base: str, landing: str, files: DataFrame | None = None) -> DataFrame:
     """Load all landed archives: one snapshot per loaded month, then the history over them.
 
+    ``files`` lists the archives that must be there; without it, the folder itself is listed.
     Each load fills a new store under ``base``. Readers follow the pointer there, which moves only when the
     load is complete; so a missing or unreadable archive, named in the error, leaves them what they had.
     """
+    if files is None:
+        files = list_landing_folder(spark, landing).persist(StorageLevel.DISK_ONLY)
     calendar = Calendar.from_files(files)
     store = Store(spark, f"{base.rstrip('/')}/load-{new_build_id()}")
     records = archive_records(spark, landing, files, list(calendar.months))

@@ -22,9 +22,11 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -97,7 +99,7 @@ def new_store_root(spark: SparkSession, label: str = "store") -> str:
     return f"{checkpoint_base(spark)}/regspan/{label}-{new_build_id()}"
 
 
-def _rows_note(rows: int) -> str:
+def _rows_note(rows: int | str) -> str:
     return f"rows={rows}"
 
 
@@ -111,6 +113,13 @@ def read_or_none(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
         raise
 
 
+def append_rows(spark: SparkSession, rows: list[tuple], schema: StructType, path: str) -> None:
+    """Append a few rows as one file. They reach the JVM as an Arrow table, without a Python task."""
+    columns = to_arrow_schema(schema)
+    table = pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), columns, strict=True)], columns)
+    spark.createDataFrame(table, schema).coalesce(1).write.mode("append").parquet(path)
+
+
 @dataclass(frozen=True)
 class State:
     """One published state of the store."""
@@ -157,9 +166,8 @@ class Store:
         seq = (rows[-1]["seq"] + 1) if rows else 1
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         out = [(seq + i, *e, now) for i, e in enumerate(entries)]
-        frame = self.spark.createDataFrame(out, LOG_SCHEMA)
-        frame.coalesce(1).write.mode("append").parquet(self.path("log"))
-        self._log_cache = rows + frame.collect()
+        append_rows(self.spark, out, LOG_SCHEMA, self.path("log"))
+        self._log_cache = rows + [Row(**dict(zip(LOG_SCHEMA.fieldNames(), r, strict=True))) for r in out]
         return out[-1][0]
 
     # -- published state ---------------------------------------------------------------
@@ -203,8 +211,23 @@ class Store:
 
     def share_snapshots(self, source: "Store", months) -> None:
         """Use another store's snapshots of these months, where it has them."""
+        if shared := self._shared(source, months):
+            self.append_log_rows(shared)
+
+    @staticmethod
+    def _shared(source: "Store", months) -> list[tuple]:
         entries, notes = source.snapshot_entries(), source.snapshot_notes()
-        self.append_log_rows([("snapshot", m, entries[m], None, notes[m]) for m in months if m in entries])
+        return [("snapshot", m, entries[m], None, notes[m]) for m in months if m in entries]
+
+    def snapshot_sizes(self) -> dict[str, int]:
+        """Rows in each month's latest snapshot, as logged when it was written."""
+        return {m: int(note.removeprefix(_rows_note(""))) for m, note in self.snapshot_notes().items()}
+
+    def continue_from(self, source: "Store", months) -> None:
+        """Use another store's snapshots of these months and its list of loaded archives."""
+        archives = [("archives", None, r["path"], None, None) for r in source.log_rows() if r["kind"] == "archives"]
+        if shared := self._shared(source, months) + archives:
+            self.append_log_rows(shared)
 
     def snapshot_path(self, month: str) -> str | None:
         return self.snapshot_entries().get(month)
@@ -364,6 +387,4 @@ class ReaderPointer:
         rows = self._rows()
         seq = rows[-1]["seq"] + 1 if rows else 1
         row = (seq, root, datetime.now(timezone.utc).replace(tzinfo=None))
-        self.spark.createDataFrame([row], self.SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.base}/pointer"
-        )
+        append_rows(self.spark, [row], self.SCHEMA, f"{self.base}/pointer")
