@@ -24,6 +24,15 @@ RAW_USED = ["month", "shard", "line_no", "cnpj_basico", "cnpj_ordem", "cnpj_dv",
             "cnae_fiscal_principal", "cnae_fiscal_secundaria"]
 
 
+def distinct_records(records: DataFrame) -> DataFrame:
+    """The used columns of every record once.
+
+    Copies of a record share shard and line_no. They go before ids and codes are cleaned, so that this costly step is not
+    repeated and follows an exchange, which spreads the records of files that only one task can read.
+    """
+    return records.select(*RAW_USED).distinct()
+
+
 def with_id_and_codes(records: DataFrame) -> DataFrame:
     """Project a record to month, shard, line_no, its id (or NULL) and its code list."""
     return records.select(*RAW_USED).select(
@@ -45,8 +54,8 @@ def record_pairs(records: DataFrame) -> DataFrame:
 
 
 def extract_pairs(records: DataFrame) -> DataFrame:
-    """Distinct (shard, line_no, cnae) pairs over all records, with month and id."""
-    return record_pairs(records).dropDuplicates(["shard", "line_no", "cnae"])
+    """The pairs of every record, with month, shard and line_no; copies of a record count once."""
+    return record_pairs(distinct_records(records))
 
 
 def compose_registry_id(records: DataFrame) -> DataFrame:
