@@ -1,6 +1,6 @@
 """Readers of landed registry dump files: plain `;` text files and zipped shards.
 
-Text files go through Spark's CSV reader with the fixed 30-column all-text schema.
+Text files are split into records by their quotes and parsed with the fixed 30-column all-text schema.
 ZIP archives cannot be read by Spark's file sources, so each archive is opened in one
 Python task (``mapInPandas``) that streams the records of its first data member out in
 Arrow batches; everything after that is ordinary DataFrame work.
@@ -8,7 +8,12 @@ Arrow batches; everything after that is ordinary DataFrame work.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -23,27 +28,88 @@ _MONTH_FROM_PATH = r"([^/]+)/[^/]+$"
 def registry_csv_scan(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read headerless `;` dump files as 30 nullable text columns plus month and shard.
 
-    Quotes are doubled inside values (``escape='"'``) and values may hold line breaks,
-    so records are split by quote state (``multiLine``); no value is typed or trimmed,
-    and bad UTF-8 bytes become U+FFFD.
+    Values with a quote, `;` or line break are quoted, with inner quotes doubled. No value is typed or trimmed,
+    and bad UTF-8 bytes become U+FFFD. A large file is read by many tasks, see ``text_records``.
     """
-    df = (
-        spark.read.schema(RAW_RECORD_SCHEMA)
-        .option("sep", ";")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-        .option("header", False)
-        .csv(paths)
-    )
-    path = F.col("_metadata.file_path")
-    return df.select(
-        F.regexp_extract(path, _MONTH_FROM_PATH, 1).alias("month"),
-        F.regexp_extract(path, _SHARD_FROM_PATH, 1).alias("shard"),
-        *REGISTRY_COLUMNS,
-    )
+    record = F.from_csv(F.regexp_replace("record", r"\r\z", ""), RAW_RECORD_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " "),
+                        {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    return text_records(spark, paths).select(
+        F.regexp_extract("file", _MONTH_FROM_PATH, 1).alias("month"),
+        F.regexp_extract("file", _SHARD_FROM_PATH, 1).alias("shard"),
+        record.alias("r"),
+    ).select("month", "shard", "r.*")
+
+
+def text_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """The records of text files whose quoted values may hold line breaks, as (file, record); empty ones are left out.
+
+    Spark splits large files into ranges of lines. A line break lies within a value if an odd number of quotes
+    precedes it in the file. So one pass over the lines counts quotes in every range; their running sums tell which ranges start within
+    a value. The next pass joins lines to records in all ranges at once. Records that cross ranges are put
+    together from their pieces.
+    """
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value", odd.alias("odd"))
+    w = W.partitionBy("file").orderBy("start")
+    quotes = F.sum("odds").over(w)
+    # Only ranges cut within a value are listed and sent to all tasks: at most two for each record that crosses ranges.
+    cut = (lines.groupBy("file", "start").agg(F.count_if("odd").alias("odds"))
+           .select("file", "start", ((quotes - F.col("odds")) % 2 == 1).alias("inside"), (quotes % 2 == 1).alias("goes_on"))
+           .where("inside or goes_on"))
+
+    def join_lines(pieces: bool):
+        """Lines to whole records, or only to the pieces at the ends of ranges (part 0 ends a record, part 1 starts one)."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[bytes] = []  # lines of the record that isn't complete yet
+            place = None
+            for batch in batches:
+                files, starts = batch.column("file"), batch.column("start").to_numpy()
+                values, odds = batch.column("value"), batch.column("odd").to_numpy(zero_copy_only=False)
+                names = files.dictionary_encode().indices.to_numpy()
+                edges = np.flatnonzero((np.diff(starts) != 0) | (np.diff(names) != 0)) + 1
+                for a, b in zip([0, *edges], [*edges, len(starts)], strict=True):
+                    now = (files[a].as_py(), int(starts[a]))
+                    if now != place:
+                        if pieces and held:
+                            yield piece(*place, 0 if first else 1, held)
+                        held, place, first = [], now, bool(batch.column("inside")[a].as_py())
+                        inside = first
+                    open_after = (np.cumsum(odds[a:b]) + inside) % 2 == 1
+                    open_before = np.append(inside, open_after[:-1])
+                    if not pieces:
+                        alone = pa.array(~open_before & ~open_after)
+                        yield pa.RecordBatch.from_arrays([files.slice(a, b - a).filter(alone), values.slice(a, b - a).filter(alone)], ["file", "record"])
+                    joined = []
+                    for i in np.flatnonzero(open_before | open_after):
+                        held.append(values[a + i].cast(pa.binary()).as_py())
+                        if not open_after[i]:
+                            if first and pieces:
+                                yield piece(*place, 0, held)
+                            elif not first:
+                                joined.append(b"\n".join(held))
+                            held, first = [], False
+                    if joined and not pieces:
+                        yield pa.RecordBatch.from_arrays([pa.array([now[0]] * len(joined)), pa.array(joined).view(pa.string())], ["file", "record"])
+                    inside = bool(open_after[-1])
+            if pieces and held:
+                yield piece(*place, 0 if first else 1, held)
+
+        def piece(file: str, start: int, part: int, held: list[bytes]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([file]), pa.array([start]), pa.array([part]), pa.array([b"\n".join(held)]).view(pa.string())],
+                                              ["file", "start", "part", "text"])
+        return run
+
+    columns = ["file", "start", "value", "odd", "inside"]
+    whole = (lines.join(F.broadcast(cut), ["file", "start"], "left").withColumn("inside", F.coalesce("inside", F.lit(False)))
+             .select(*columns).mapInArrow(join_lines(False), "file string, record string"))
+    order = W.partitionBy("file").orderBy("start", "part")
+    crossing = (lines.join(F.broadcast(cut), ["file", "start"]).select(*columns)
+                .mapInArrow(join_lines(True), "file string, start long, part long, text string")
+                .withColumn("record", F.sum("part").over(order)).groupBy("file", "record")
+                .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("start", "part", "text"))), lambda p: p["text"]), "\n").alias("text"))
+                .select("file", F.col("text").alias("record")))
+    return whole.unionByName(crossing).where(~F.col("record").isin("", "\r"))
 
 
 ZIP_RECORD_SCHEMA = StructType(
