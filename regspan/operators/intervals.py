@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from regspan.operators.presence import combine, months_held, runs_of_months
 from regspan.sources.catalog import Calendar
 
 PAIR = ["cnpj", "cnae"]
@@ -49,16 +50,7 @@ def backfill(spark: SparkSession, snapshots: DataFrame, calendar: Calendar) -> D
     """All validity intervals in one pass; runs reaching the last month stay open."""
     if not calendar.months:
         return spark.createDataFrame([], INTERVAL_SCHEMA)
-    g = runs(spark, snapshots, calendar).groupBy(*PAIR, "run").agg(
-        F.min("month").alias("valid_from_month"), F.max("month").alias("last_month")
-    )
-    return g.select(
-        *PAIR,
-        "valid_from_month",
-        F.when(F.col("last_month") == F.lit(calendar.last), F.lit(None).cast("string"))
-        .otherwise(F.col("last_month"))
-        .alias("valid_to_month"),
-    )
+    return runs_of_months(combine(months_held(spark, snapshots, calendar), calendar), calendar)
 
 
 def open_after_each_month(spark: SparkSession, snapshots: DataFrame, calendar: Calendar) -> DataFrame:
