@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from regspan.functions.columns import check_month
 from regspan.operators.intervals import INTERVAL_SCHEMA, PAIR, backfill
+from regspan.operators.presence import combine, interval_bits, months_held, runs_of_months
 from regspan.operators.snapshots import build_snapshots
 from regspan.plans.store import REPORT_SCHEMA, ReaderPointer, State, Store, StoreError, new_build_id
 from regspan.sources.catalog import Calendar, zip_member_select
@@ -217,6 +218,38 @@ def scd_advance(store: Store, calendar: Calendar, months: list[str]) -> None:
     store.publish(months[-1], open_path, list(st.history) + [hist_path], f"advance {len(months)}")
 
 
+def scd_splice(store: Store, calendar: Calendar, late: DataFrame) -> None:
+    """Work pairs that late shards add to applied months into the history.
+
+    ``late`` has month, cnpj and cnae. Only pairs that a month's snapshot lacked are touched: their months are put together from
+    their present intervals and the added months, and they get new intervals. Closed intervals of all other pairs stay where
+    they are; of the open table, the other rows are copied. The snapshots and the history change in one commit.
+    """
+    st = store.state()
+    if st is None:
+        raise StoreError("store is empty; bootstrap first")
+    calendar = calendar.upto(st.month)
+    path = store.path("late", f"build={new_build_id()}")
+    months = [r["month"] for r in late.select("month").distinct().collect() if r["month"] in calendar.months]
+    known = store.read_snapshots(months)
+    late.where(F.col("month").isin(months)).select("month", *PAIR).distinct().join(known, ["month", *PAIR], "left_anti").write.parquet(path)
+    added = store.spark.read.schema(known.schema).parquet(path)
+    changed = sorted(r["month"] for r in added.select("month").distinct().collect())
+    if not changed:
+        store.publish(st.month, st.open_path, list(st.history), "splice of nothing new")
+        return
+    touched = added.select(*PAIR).distinct()
+    bits = interval_bits(store.spark, store.read_intervals(st).join(touched, PAIR, "left_semi"), calendar)
+    redone = runs_of_months(combine(bits.unionByName(months_held(store.spark, added, calendar)), calendar), calendar)
+    hist_path = store.write_history(redone.where(F.col("valid_to_month").isNotNull()), replaces=touched)
+    open_path = store.write_open(st.month, store.read_open(st).join(touched, PAIR, "left_anti").unionByName(
+        redone.where(F.col("valid_to_month").isNull())))
+    store.write_snapshots(store.read_snapshots(changed).unionByName(added), changed)
+    written = store.read_open(State(0, st.month, open_path, (), None))
+    reconcile_or_fail(store, written, store.read_snapshot(st.month), st.month)
+    store.publish(st.month, open_path, [*st.history, hist_path], f"splice into {changed[0]} and later")
+
+
 def scd_backfill(store: Store, snapshots: DataFrame, calendar: Calendar) -> DataFrame:
     """Write the whole history in one pass: open intervals, and closed ones partitioned
     by valid_to_month; reconcile against the last snapshot; publish."""

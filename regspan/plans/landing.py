@@ -11,7 +11,7 @@ from regspan.functions.columns import is_valid_month
 from regspan.operators.snapshots import build_snapshots
 from regspan.plans import history as hx
 from regspan.plans.replay import rebuild_from
-from regspan.plans.store import ReaderPointer, Store, new_build_id
+from regspan.plans.store import SNAPSHOT_SCHEMA, ReaderPointer, Store, new_build_id
 from regspan.sources.catalog import Calendar, shard_listing, zip_member_select
 from regspan.sources.landing import landed_files, with_members
 from regspan.sources.registry import archive_records
@@ -32,9 +32,9 @@ def sync_landing_folder(spark: SparkSession, base: str, landing: str, until: dat
     One row per month that gained archives: month, action (``new`` or ``revised``), new_archives, pairs in its snapshot, and
     intervals in the whole history. Nothing new gives no rows and changes nothing.
 
-    Only new archives are read; their pairs join those of the month's stored snapshot. If an archive was replaced, its month is
-    read again from all of its archives. The history is built anew from the first changed month on; if all of
-    these come after the last applied one, they are added to it. Each run fills a new store under ``base`` that shares what
+    Only new archives are read; their pairs join those of the month's stored snapshot. New months are added to the history, and
+    pairs that late archives add to earlier months are spliced into it. If an archive was replaced, its month is read again from all of
+    its archives; then, or if a whole month arrives late, the history is built anew from the first changed month on. Each run fills a new store under ``base`` that shares what
     stays the same, and readers follow the pointer there once all is written. Files that landed after ``until`` and archives that
     can't be read (they may still be arriving) are left for a later run.
     """
@@ -63,20 +63,34 @@ def sync_landing_folder(spark: SparkSession, base: str, landing: str, until: dat
         arrived = arrived.unionByName(with_members(rest, landing))
 
     calendar = Calendar(tuple(sorted({*stored, *changed})))
-    pairs = build_snapshots(archive_records(spark, landing, arrived, changed), Calendar(tuple(changed)))
-    if grown := [m for m in changed if m in stored and m not in replaced]:
-        pairs = pairs.unionByName(old.read_snapshots(grown)).distinct()
-    if old:
-        new.continue_from(old, [m for m in stored if m not in gained])
-    new.write_snapshots(pairs, changed)
+    pairs_path = new.path("archives", "pairs")
+    build_snapshots(archive_records(spark, landing, arrived, changed), Calendar(tuple(changed))).write.parquet(pairs_path)
+    pairs = spark.read.schema(SNAPSHOT_SCHEMA).parquet(pairs_path)
+
+    def of(months: list[str]) -> DataFrame:
+        return pairs.where(F.col("month").isin(months))
+
     state = old.state() if old else None
-    if state is None:
-        hx.scd_backfill(new, new.read_snapshots(list(calendar.months)), calendar)
-    elif changed[0] > state.month:
+    late = [m for m in changed if state and m <= state.month]
+    later = [m for m in changed if m not in late]
+    if state and not replaced and all(m in stored for m in late):
+        new.continue_from(old, stored)
         new.publish(state.month, state.open_path, list(state.history), state.note)
-        hx.scd_advance(new, calendar, changed)
+        if late:
+            hx.scd_splice(new, calendar, of(late))
+        if later:
+            new.write_snapshots(of(later), later)
+            hx.scd_advance(new, calendar, later)
     else:
-        rebuild_from(new, old, calendar, changed[0])
+        if grown := [m for m in changed if m in stored and m not in replaced]:
+            pairs = pairs.unionByName(old.read_snapshots(grown)).distinct()
+        if old:
+            new.continue_from(old, [m for m in stored if m not in gained])
+        new.write_snapshots(pairs, changed)
+        if late:
+            rebuild_from(new, old, calendar, changed[0])
+        else:
+            hx.scd_backfill(new, new.read_snapshots(list(calendar.months)), calendar)
     new.append_log("archives", None, listing)
     pointer.switch(new.root)
     sizes, intervals = new.snapshot_sizes(), new.read_intervals().count()

@@ -5,6 +5,8 @@ Layout under a store root::
     snapshots/month=M/build=B/          one build of month M's pair snapshot
     open/month=M/build=B/               an open table after applying month M
     history/build=B/valid_to_month=P/   intervals closed by one write
+    history/patch=B/valid_to_month=P/   all closed intervals of some pairs, in place of those in earlier builds
+    history/patch=B-pairs/              these pairs
     reports/                            reconciliation reports (append only)
     log/                                commit log (append only, one file per commit)
 
@@ -21,6 +23,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -310,9 +313,14 @@ class Store:
         )
         return path
 
-    def write_history(self, rows: DataFrame) -> str:
-        """Write closed intervals as a new build partitioned by valid_to_month."""
-        path = self.path("history", f"build={new_build_id()}")
+    def write_history(self, rows: DataFrame, replaces: DataFrame | None = None) -> str:
+        """Write closed intervals as a new build partitioned by valid_to_month.
+
+        With ``replaces``, readers take no interval of these pairs from earlier builds.
+        """
+        path = self.path("history", f"{'build' if replaces is None else 'patch'}={new_build_id()}")
+        if replaces is not None:
+            replaces.select("cnpj", "cnae").write.parquet(f"{path}-pairs", compression="zstd")
         (
             rows.select(*INTERVAL_SCHEMA.fieldNames())
             .repartitionByRange("valid_to_month", "cnpj")  # one closing month can hold all rows
@@ -334,17 +342,17 @@ class Store:
     def read_history(self, state: State | None = None) -> DataFrame:
         """Closed intervals of a state; missing or empty history reads as an empty table."""
         st = state or self.state()
-        frames = []
+        frames: list[DataFrame] = []
         for p in (st.history if st else ()):
+            if "/patch=" in p and frames:
+                replaced = self.spark.read.schema(PAIR_SCHEMA).parquet(f"{p}-pairs")
+                frames = [reduce(DataFrame.unionByName, frames).join(replaced, ["cnpj", "cnae"], "left_anti")]
             df = read_or_none(self.spark, INTERVAL_SCHEMA, p)
             if df is not None:
                 frames.append(df.select(*INTERVAL_SCHEMA.fieldNames()))
         if not frames:
             return self.spark.createDataFrame([], INTERVAL_SCHEMA)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return reduce(DataFrame.unionByName, frames)
 
     def read_intervals(self, state: State | None = None) -> DataFrame:
         st = state or self.state()

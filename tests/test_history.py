@@ -21,7 +21,7 @@ def setup(spark):
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def test_backfill_intervals(spark, setup):
@@ -210,9 +210,28 @@ def test_a_loaded_month_may_have_no_pairs(spark, tmp_path):
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     expected = [(A, "1111111", "2020-01", "2020-01"), (A, "1111111", "2020-03", "2020-03"),
                 (A, "1111111", "2020-06", None), (B, "2222222", "2020-06", None)]
-    assert sorted(rows(jobs.scd_update(spark, str(tmp_path))), key=str) == expected
+    assert rows(jobs.scd_update(spark, str(tmp_path))) == expected
     ws = jobs.workspace(spark, str(tmp_path))
     store = jobs._store_up_to(ws, "2020-06", "no-pairs")
     st = store.state()
     store.publish(st.month, store.path("open", "lost"), list(st.history), "lost")
     assert rows(hx.scd_recover(store)) == expected[2:]
+
+
+def test_late_pairs_are_spliced_into_the_history(spark, setup):
+    """Late pairs join two intervals, lengthen one, start one in between, and one repeats what is known."""
+    records, files, cal = setup
+    store = Store(spark, new_store_root(spark, "t-splice"))
+    store.write_snapshots(build_snapshots(records, cal), list(cal.months))
+    hx.scd_backfill(store, store.read_snapshots(list(cal.months)), cal)
+    now = build_snapshots(records, cal)
+    for late in ([("2020-03", A, "1111111"), ("2020-01", B, "4444444"), ("2020-02", C, "9999999"), ("2020-01", B, "3333333")],
+                 [("2020-06", B, "3333333"), ("2020-03", C, "9999999")], [("2020-06", B, "3333333")]):
+        before = store.state()
+        late = spark.createDataFrame(late, "month string, cnpj string, cnae string")
+        old = rows(store.read_intervals())
+        hx.scd_splice(store, cal, late)
+        assert rows(store.read_intervals(before)) == old  # readers that began earlier
+        now = now.unionByName(late).distinct()
+        assert rows(Store(spark, store.root).read_intervals()) == rows(iv.backfill(spark, now, cal))
+        assert rows(store.read_snapshots(list(cal.months))) == rows(now)
