@@ -1,8 +1,7 @@
-"""Join documents whose word shingles are similar, by a MinHash LSH forest and exact verification.
+"""Join documents whose word shingles are similar, by MinHash and exact verification.
 
-Each tree of the forest is a prefix trie of MinHash signatures. Documents that share a node deep enough
-are candidates; the matched prefix is shortened until a pair at the threshold is found with the target
-probability. Candidates that hang together are then compared exactly, all pairs in blocks of bounded size.
+Documents have 16 MinHash signatures. Those that share the start of one are candidates; the start is as long as it can be for
+a pair at the threshold to be found with the target probability. Candidates that hang together are then compared exactly, all pairs in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -52,9 +51,9 @@ def trie_nodes(values: np.ndarray, depth: int) -> np.ndarray:
     return node.view(np.int64)
 
 
-def compare_block(ids: np.ndarray, weight: np.ndarray, side: np.ndarray, sets: list[np.ndarray],
+def compare_block(ids: np.ndarray, weight: np.ndarray, side: np.ndarray | None, sets: list[np.ndarray],
                   threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Exact similarities of all pairs in a block (side 0) or between two blocks (sides 0 and 1).
+    """Exact similarities of all pairs in a block, or between two blocks if ``side`` tells them apart.
 
     Returns the weight of each document's links, and the smallest id it is linked to by any path.
     """
@@ -73,7 +72,7 @@ def compare_block(ids: np.ndarray, weight: np.ndarray, side: np.ndarray, sets: l
         common += held @ held.T
     linked = common >= threshold * (length[:, None] + length - common) - 1e-6
     np.fill_diagonal(linked, False)
-    if side.any():
+    if side is not None:
         linked &= side[:, None] != side
     links, root = linked @ weight, ids.copy()
     while True:
@@ -106,10 +105,13 @@ def _verify(members: DataFrame, docs: DataFrame, threshold: float, size: int) ->
             if len(ids) < 2:
                 continue
             unit = unit.take(first)
+            side = unit["side"].to_numpy() if unit["cross"][0].as_py() else None
+            if side is not None and side.min() == side.max():  # the other block is empty
+                continue
             lists = unit["shingles"].combine_chunks()
             cut = lists.offsets.to_numpy()
             values = lists.values.to_numpy()
-            links, least = compare_block(ids, unit["group_size"].to_numpy(), unit["side"].to_numpy(),
+            links, least = compare_block(ids, unit["group_size"].to_numpy(), side,
                                          [values[a:b] for a, b in zip(cut, cut[1:], strict=False)], threshold)
             yield pa.RecordBatch.from_pydict({"rep": ids, "links": links.astype(np.int64), "least": least})
 

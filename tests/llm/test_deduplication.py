@@ -66,8 +66,9 @@ def similar_texts():
     return texts
 
 
-def test_near_copies(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "BLOCK", 16)
+@pytest.mark.parametrize("block", [16, 1])  # with blocks of one document, many are empty
+def test_near_copies(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
     texts = similar_texts()
     sets = [{*shingles(t).tolist()} for t in texts]
     linked = {i: {j for j in range(len(texts)) if i != j and sets[i] and sets[j]
