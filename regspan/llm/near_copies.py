@@ -1,7 +1,8 @@
 """Join documents whose word shingles are similar, by MinHash and exact verification.
 
-Documents have 16 MinHash signatures. Those that share the start of one are candidates; the start is as long as it can be for
-a pair at the threshold to be found with the target probability. Candidates that hang together are then compared exactly, all pairs in blocks of bounded size.
+Documents have 16 MinHash signatures. Those that share the start of one are candidates; the start is as long as
+it can be for a pair at the threshold to be found with the target probability. Candidates that hang together are
+then compared exactly, all pairs in blocks of bounded size.
 """
 
 from __future__ import annotations
