@@ -32,11 +32,12 @@ def sync_landing_folder(spark: SparkSession, base: str, landing: str, until: dat
     One row per month that gained archives: month, action (``new`` or ``revised``), new_archives, pairs in its snapshot, and
     intervals in the whole history. Nothing new gives no rows and changes nothing.
 
-    Only new archives are read; their pairs join those of the month's stored snapshot. New months are added to the history, and
-    pairs that late archives add to earlier months are spliced into it. If an archive was replaced, its month is read again from all of
-    its archives; then, or if a whole month arrives late, the history is built anew from the first changed month on. Each run fills a new store under ``base`` that shares what
-    stays the same, and readers follow the pointer there once all is written. Files that landed after ``until`` and archives that
-    can't be read (they may still be arriving) are left for a later run.
+    Only new archives are read; their pairs join those of the month's stored snapshot. New months are added to the
+    history, and pairs that late archives add to earlier months are spliced into it. If an archive was replaced, its
+    month is read again from all of its archives; then, or if a whole month arrives late, the history is built anew
+    from the first changed month on. Each run fills a new store under ``base`` that shares what stays the same, and
+    readers follow the pointer there once all is written. Files that landed after ``until`` and archives that can't
+    be read (they may still be arriving) are left for a later run.
     """
     pointer = ReaderPointer(spark, base)
     root = pointer.current()

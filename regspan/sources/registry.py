@@ -79,7 +79,8 @@ def text_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
                     open_before = np.append(inside, open_after[:-1])
                     if not pieces:
                         alone = pa.array(~open_before & ~open_after)
-                        yield pa.RecordBatch.from_arrays([files.slice(a, b - a).filter(alone), values.slice(a, b - a).filter(alone)], ["file", "record"])
+                        yield pa.RecordBatch.from_arrays(
+                            [c.slice(a, b - a).filter(alone) for c in (files, values)], ["file", "record"])
                     joined = []
                     for i in np.flatnonzero(open_before | open_after):
                         held.append(values[a + i].cast(pa.binary()).as_py())
@@ -96,7 +97,8 @@ def text_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
                 yield piece(*place, 0 if first else 1, held)
 
         def piece(file: str, start: int, part: int, held: list[bytes]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([file]), pa.array([start]), pa.array([part]), pa.array([b"\n".join(held)]).view(pa.string())],
+            text = pa.array([b"\n".join(held)]).view(pa.string())
+            return pa.RecordBatch.from_arrays([pa.array([file]), pa.array([start]), pa.array([part]), text],
                                               ["file", "start", "part", "text"])
         return run
 
