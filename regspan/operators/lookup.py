@@ -222,14 +222,13 @@ def bulk_lookup_texts(texts: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def key_file_lookup(files: DataFrame, intervals: DataFrame) -> DataFrame:
     """Answer uploaded key files: chosen column's keys, current or as of the file's month."""
-    from regspan.sources.keyfiles import detect_key_column, key_csv_scan, parse_cells
-
-    cells = parse_cells(files)
-    # The Python parse runs once: the cells feed both column detection and key reading.
-    if files.sparkSession.sparkContext.getCheckpointDir():
-        cells = cells.checkpoint(eager=True)
-    else:
-        cells = cells.persist()
+    from regspan.plans.store import new_store_root
+    from regspan.sources.keyfiles import CELL_SCHEMA, detect_key_column, key_csv_scan, parse_cells
+
+    # Written, so that the Python parse runs once: the cells feed both column detection and key reading.
+    path = new_store_root(files.sparkSession, "key-file-cells")
+    parse_cells(files).write.parquet(path)
+    cells = files.sparkSession.read.schema(CELL_SCHEMA).parquet(path)
     detected = detect_key_column(files, cells)
     keys = key_csv_scan(files, cells, detected)
     status, month = month_class("as_of")

@@ -8,7 +8,7 @@ leaves readers on the previous state and can simply be run again.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from regspan.functions.columns import check_month
@@ -83,10 +83,25 @@ def reconcile(open_table: DataFrame, snapshot: DataFrame, month: str) -> DataFra
     return r.select(F.lit(month).alias("month"), "*").withColumn("ok", ok)
 
 
+def same_pairs(open_table: DataFrame, snapshot: DataFrame) -> int | None:
+    """The number of pairs if both tables hold the same ones equally often, else None.
+
+    Compares counts and two sums of 64-bit hashes, so both tables are only scanned: no pair is shuffled.
+    """
+    sides = open_table.select(F.lit(0).alias("side"), *PAIR).unionByName(snapshot.select(F.lit(1).alias("side"), *PAIR))
+    sums = [F.sum(F.xxhash64(*columns).cast("decimal(38,0)")) for columns in (PAIR, PAIR[::-1])]
+    found = {side: rest for side, *rest in sides.groupBy("side").agg(F.count("*"), *sums).collect()}
+    return found.get(0, [0])[0] if found.get(0) == found.get(1) else None
+
+
 def reconcile_or_fail(store: Store, open_table: DataFrame, snapshot: DataFrame, month: str) -> DataFrame:
-    """Write the report; raise before anything is published when it is not ok."""
-    report = reconcile(open_table, snapshot, month)
-    row = report.collect()[0]
+    """Write the report; raise before anything is published when it is not ok.
+
+    ``snapshot`` holds each pair once. Only tables that differ are joined, to count how.
+    """
+    same = same_pairs(open_table, snapshot)
+    row = (reconcile(open_table, snapshot, month).collect()[0] if same is None
+           else Row(month=month, open_rows=same, snapshot_rows=same, only_open=0, only_snapshot=0, duplicate_open=0, ok=True))
     result = store.spark.createDataFrame([tuple(row)], REPORT_SCHEMA)
     store.write_report(result)
     if not row["ok"]:
@@ -176,7 +191,7 @@ def scd_update(store: Store, records: DataFrame, files: DataFrame, calendar: Cal
     reconcile_or_fail(store, written, snap, month)
     if before_publish is not None:
         before_publish()
-    store.publish(month, open_path, list(st.history) + [hist_path], "update")
+    store.publish(month, open_path, store.compact_history([*st.history, hist_path]), "update")
     return "applied"
 
 
@@ -215,7 +230,7 @@ def scd_advance(store: Store, calendar: Calendar, months: list[str]) -> None:
         redone.unpersist()
     written = store.read_open(State(0, months[-1], open_path, (), None))
     reconcile_or_fail(store, written, store.read_snapshot(months[-1]), months[-1])
-    store.publish(months[-1], open_path, list(st.history) + [hist_path], f"advance {len(months)}")
+    store.publish(months[-1], open_path, store.compact_history([*st.history, hist_path]), f"advance {len(months)}")
 
 
 def scd_splice(store: Store, calendar: Calendar, late: DataFrame) -> None:
@@ -247,7 +262,7 @@ def scd_splice(store: Store, calendar: Calendar, late: DataFrame) -> None:
     store.write_snapshots(store.read_snapshots(changed).unionByName(added), changed)
     written = store.read_open(State(0, st.month, open_path, (), None))
     reconcile_or_fail(store, written, store.read_snapshot(st.month), st.month)
-    store.publish(st.month, open_path, [*st.history, hist_path], f"splice into {changed[0]} and later")
+    store.publish(st.month, open_path, store.compact_history([*st.history, hist_path]), f"splice into {changed[0]} and later")
 
 
 def scd_backfill(store: Store, snapshots: DataFrame, calendar: Calendar) -> DataFrame:

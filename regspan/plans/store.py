@@ -15,7 +15,8 @@ visible only when a row naming it is appended to the log. The newest ``state`` r
 the published state: the last applied month, its open table, and the exact list of
 history builds that belong to it. Readers pin that row, so a load that stops halfway
 leaves readers on the previous month, and rerunning it simply writes new builds. The
-log is tiny (one row per commit) and is the only thing read on the driver.
+log is tiny (one row per commit) and is the only thing read on the driver. When a state would name many history
+builds, the newest ones are first written again as one.
 """
 
 from __future__ import annotations
@@ -330,6 +331,27 @@ class Store:
         )
         return path
 
+    def compact_history(self, paths: list[str], limit: int = 8) -> list[str]:
+        """The same closed intervals in fewer builds, once there are more than ``limit``.
+
+        The two newest builds become one, and so does each older one that holds no more rows than all newer ones together. A
+        large old build is thus seldom written again. States that name the old builds still read them.
+        """
+        if len(paths) <= limit:
+            return paths
+        build = F.regexp_extract("_metadata.file_path", r"/history/((?:build|patch)=[^/]*)/", 1)
+        held = self.spark.read.schema(PAIR_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
+        sizes = {r["build"]: r["count"] for r in held.groupBy(build.alias("build")).count().collect()}
+        sizes = [sizes.get(p.rsplit("/", 1)[1], 0) for p in paths]
+        first = len(paths) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = paths[first:]
+        patches = [f"{p}-pairs" for p in merged if "/patch=" in p]
+        replaces = self.spark.read.schema(PAIR_SCHEMA).parquet(*patches).distinct() if first and patches else None
+        rows = self.read_history(State(0, "", "", tuple(merged), None))
+        return [*paths[:first], self.write_history(rows, replaces)]
+
     def read_open(self, state: State | None = None) -> DataFrame:
         st = state or self.state()
         if st is None:

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from regspan.functions.columns import join_codes
 
-LINES_SCHEMA = StructType(
-    [StructField("line_no", LongType(), False), StructField("line", StringType(), True)]
-)
-
 
 def csv_field(text):
     """Quote a field that holds a comma, a quote or a line break; double inner quotes."""
@@ -33,18 +28,26 @@ def result_lines(answers: DataFrame) -> DataFrame:
 def export_results_csv(answers: DataFrame, out_dir: str) -> DataFrame:
     """Write one UTF-8 CSV file into ``out_dir`` and return its lines with numbers.
 
-    The sort runs distributed (range partitions); only the final write is a single
-    task, because the format asks for one file.
+    One task sorts and writes, spilling to disk as needed, because the format asks for one file in id order.
     """
     (
         result_lines(answers)
-        .orderBy("_part", "_key")
+        .repartition(1)
+        .sortWithinPartitions("_part", "_key")
         .select("value")
-        .coalesce(1)
         .write.option("lineSep", "\r\n")
         .text(out_dir)
     )
-    spark = answers.sparkSession
-    lines = spark.read.option("lineSep", "\r\n").text(out_dir)
-    numbered = lines.rdd.zipWithIndex().map(lambda t: (t[1] + 1, t[0]["value"]))
-    return spark.createDataFrame(numbered, LINES_SCHEMA)
+    return numbered_lines(answers.sparkSession.read.option("lineSep", "\r\n").text(out_dir))
+
+
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """(line_no, line) of the one text file that ``text`` reads, by any number of tasks.
+
+    A line's number is its place in its block of the file, plus the lines of all blocks before.
+    """
+    lines = text.select("value", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"))
+    blocks = lines.groupBy("block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = blocks.select("block", (before - F.col("first") + 1).alias("shift"))  # one row for each block of the file
+    return lines.join(F.broadcast(starts), "block").select((F.col("id") + F.col("shift")).alias("line_no"), F.col("value").alias("line"))

@@ -40,7 +40,8 @@ def parse_cells(files: DataFrame) -> DataFrame:
     """Long table of every cell: file_id, row_no (0 is the header), col_no, value.
 
     Rows shorter than the header are padded with empty fields; fields past the header
-    width have no column name and are left out.
+    width have no column name and are left out. Cells leave Python in pieces of bounded size, however
+    many or long the files are.
     """
     seps = sniff_delimiter(files).select("file_id", "used_sep")
     src = files.select("file_id", "content").join(seps, "file_id")
@@ -49,31 +50,23 @@ def parse_cells(files: DataFrame) -> DataFrame:
     def cells(batches):
         import csv
         import io
+        import itertools
 
         import pandas as pd
 
         csv.field_size_limit(2**31 - 1)
-        for pdf in batches:
-            ids, rows, cols, vals = [], [], [], []
-            for fid, text, sep in zip(pdf["file_id"], pdf["content"], pdf["used_sep"]):
-                text = text or ""
-                if text.startswith("\ufeff"):
-                    text = text[1:]
-                records = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep or ",",
-                                          quotechar='"', doublequote=True, strict=False))
-                if not records:
-                    continue
-                width = len(records[0])
-                for r, rec in enumerate(records):
-                    for c in range(width):
-                        ids.append(fid)
-                        rows.append(r)
-                        cols.append(c)
-                        vals.append(rec[c] if c < len(rec) else "")
-            yield pd.DataFrame(
-                {"file_id": pd.Series(ids, dtype="int64"), "row_no": pd.Series(rows, dtype="int64"),
-                 "col_no": pd.Series(cols, dtype="int64"), "value": pd.Series(vals, dtype="object")}
-            )
+
+        def of_file(fid, text, sep):
+            records = csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), newline=""), delimiter=sep or ",")
+            header = next(records, [])
+            for row_no, record in enumerate(itertools.chain([header], records)):
+                for col_no in range(len(header)):
+                    yield fid, row_no, col_no, record[col_no] if col_no < len(record) else ""
+
+        files_ = (file for pdf in batches for file in zip(pdf["file_id"], pdf["content"], pdf["used_sep"]))
+        found = itertools.chain.from_iterable(itertools.starmap(of_file, files_))
+        while piece := list(itertools.islice(found, 50_000)):
+            yield pd.DataFrame(piece, columns=["file_id", "row_no", "col_no", "value"])
 
     return src.mapInPandas(cells, CELL_SCHEMA)
 

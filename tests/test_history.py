@@ -8,7 +8,7 @@ from regspan.operators import lookup as lk
 from regspan.operators.snapshots import build_snapshots
 from regspan.plans import history as hx
 from regspan.plans import jobs
-from regspan.plans.store import Store, StoreError, new_store_root
+from regspan.plans.store import State, Store, StoreError, new_store_root
 from regspan.sources.catalog import Calendar
 from synthetic import HISTORY, A, B, C, tables
 
@@ -235,3 +235,36 @@ def test_late_pairs_are_spliced_into_the_history(spark, setup):
         now = now.unionByName(late).distinct()
         assert rows(Store(spark, store.root).read_intervals()) == rows(iv.backfill(spark, now, cal))
         assert rows(store.read_snapshots(list(cal.months))) == rows(now)
+
+
+def test_equal_tables_are_told_apart_without_a_join(spark):
+    def table(*pairs):
+        return spark.createDataFrame(list(pairs), "cnpj string, cnae string")
+
+    one, two, three = (A, "1111111"), (B, "3333333"), (C, "5555555")
+    assert hx.same_pairs(table(one, two), table(two, one)) == 2
+    assert hx.same_pairs(table(), table()) == 0
+    for other in (table(one), table(one, three), table(one, one), table(one, two, two), table()):
+        assert hx.same_pairs(other, table(one, two)) is None
+
+
+def test_many_history_builds_become_few(spark):
+    """Builds of unlike sizes, two of them replacing pairs of earlier ones, read the same after each merge."""
+    st = Store(spark, new_store_root(spark, "t-compact"))
+    ids = [f"{i:014d}" for i in range(40)]
+
+    def build(some, month, replaces=None):
+        made = [(i, "1111111", "2020-01", month) for i in some]
+        pairs = spark.createDataFrame([(i, "1111111") for i in replaces], "cnpj string, cnae string") if replaces else None
+        return st.write_history(spark.createDataFrame(made, iv.INTERVAL_SCHEMA), pairs)
+
+    builds = [build(ids, "2020-01"), build(ids[:9], "2020-02"), build(ids[5:8], "2020-03", ids[5:12]), build(ids[:1], "2020-05"),
+              build([], "2020-05"), build(ids[:2], "2020-06", ids[:3])]
+    for n in range(3, len(builds) + 1):
+        before = rows(st.read_history(State(0, "2020-06", "", tuple(builds[:n]), None)))
+        fewer = st.compact_history(builds[:n], limit=1)
+        assert len(fewer) < n and fewer[0] == builds[0]  # the large build stays as it is
+        assert rows(st.read_history(State(0, "2020-06", "", tuple(fewer), None))) == before
+    assert st.compact_history(builds) == builds
+    small = builds[3:]
+    assert len(st.compact_history(small, limit=2)) == 1
