@@ -48,3 +48,22 @@ def establishment_dimension(spark: SparkSession, records: DataFrame, files: Data
     return runs.select(
         "cnpj", *(f"values.{c}" for c in values), "valid_from_month",
         F.when(F.col("last") != F.lit(calendar.last), F.col("last")).alias("valid_to_month"))
+
+
+def activity_by_place(values: DataFrame) -> DataFrame:
+    """Establishments by month, place and division of activity (the first two digits of a code).
+
+    ``values`` are monthly values. Returns month, level (city, state or country), uf, municipio, division, ids and active (those with
+    status 02). An establishment has one place a month, so states and the country are sums of cities. A missing uf or municipio
+    is a place like any other.
+    """
+    divisions = F.array_distinct(F.transform("cnaes", lambda code: F.substring(code, 1, 2)))
+    cities = (values.select("month", "uf", "municipio", "situacao_cadastral", F.explode(divisions).alias("division"))
+              .groupBy("month", "uf", "municipio", "division")
+              .agg(F.count("*").alias("ids"), F.count_if(F.col("situacao_cadastral") == "02").alias("active")))
+    nowhere = F.lit(None).cast("string")
+    levels = F.array(*(F.struct(F.lit(level).alias("level"), uf.alias("uf"), city.alias("municipio")) for level, uf, city in (
+        ("city", F.col("uf"), F.col("municipio")), ("state", F.col("uf"), nowhere), ("country", nowhere, nowhere))))
+    places = cities.select("month", F.explode(levels).alias("place"), "division", "ids", "active")
+    return places.select("month", "place.*", "division", "ids", "active").groupBy("month", "level", "uf", "municipio", "division").agg(
+        F.sum("ids").alias("ids"), F.sum("active").alias("active"))

@@ -220,6 +220,22 @@ def bulk_lookup_texts(texts: DataFrame, intervals: DataFrame) -> DataFrame:
     return answer_requests(request_keys_in_row(texts), intervals, "text_id")
 
 
+def outdated_answers(texts: DataFrame, intervals: DataFrame, shown: DataFrame) -> DataFrame:
+    """Answers to pasted key lists that no longer hold: what was told at the time of the request, and what holds now.
+
+    ``shown`` is the bitemporal history. Returns text_id, cnpj, as_of, told and cnaes for each key whose codes differ.
+    """
+    asked = bulk_lookup_texts(texts, intervals).where(F.col("status") == "ok").join(texts.select("text_id", "submitted_at"), "text_id")
+    at_the_time = (F.col("known_from") <= F.col("submitted_at")) & (F.col("known_to").isNull() | (F.col("known_to") > F.col("submitted_at")))
+    is_open = F.col("valid_to_month").isNull()
+    wanted = F.when(F.col("as_of").isNull(), is_open).otherwise(
+        (F.col("valid_from_month") <= F.col("as_of")) & (is_open | (F.col("valid_to_month") >= F.col("as_of"))))
+    told = (asked.select("text_id", "cnpj", "as_of", "submitted_at").join(shown, "cnpj").where(at_the_time & wanted)
+            .groupBy("text_id", "cnpj").agg(F.array_sort(F.collect_set("cnae")).alias("told")))
+    return asked.join(told, ["text_id", "cnpj"], "left").select(
+        "text_id", "cnpj", "as_of", F.coalesce("told", empty_codes()).alias("told"), "cnaes").where("told <> cnaes")
+
+
 def key_file_lookup(files: DataFrame, intervals: DataFrame) -> DataFrame:
     """Answer uploaded key files: chosen column's keys, current or as of the file's month."""
     from regspan.plans.store import new_store_root

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from regspan.functions.columns import check_month, join_codes, split_codes
 from regspan.operators import bitemporal as bt
 from regspan.operators import dimension as dm
+from regspan.operators import gaps as gp
 from regspan.operators import intervals as iv
 from regspan.operators import lookup as lk
 from regspan.operators import pairs as pr
 from regspan.operators import quality as qa
 from regspan.operators import sketches as sk
+from regspan.operators import slips as sl
 from regspan.operators import snapshots as sn
 from regspan.plans import history as hx
 from regspan.plans.store import Store, new_store_root
@@ -364,6 +366,19 @@ def establishment_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return dm.establishment_dimension(spark, ws.records, ws.files, ws.snapshots, ws.calendar)
 
 
+def activity_by_place(spark: SparkSession, folder: str) -> DataFrame:
+    """How many establishments work in each branch of activity, by city, by state and in the country, in each month."""
+    ws = workspace(spark, folder)
+    return dm.activity_by_place(dm.monthly_values(ws.records, ws.files, ws.snapshots, ws.calendar))
+
+
+def bridge_missing_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The history without endings that arise only because an establishment is missing from some dumps."""
+    ws = workspace(spark, folder)
+    ids = pr.with_id_and_codes(sn.loaded_records(ws.records, ws.calendar)).select("month", "cnpj").where("cnpj is not null")
+    return gp.bridge_missing_records(ws.intervals, gp.missing_records(spark, ids, ws.calendar))
+
+
 # -- estimates -------------------------------------------------------------------------
 
 def approx_ids_per_code_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,6 +442,18 @@ def explain_empty_lookups(spark: SparkSession, folder: str) -> DataFrame:
     return lk.explain_empty_lookups(lk.requested_keys(ws.key_texts), ws.intervals, ids)
 
 
+def suggest_ids_for_unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Known ids that one typing slip turns into an unknown key that was asked for."""
+    ws = workspace(spark, folder)
+    return sl.suggest_ids(ws.key_texts, ws.intervals)
+
+
+def outdated_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Past answers that new months or late corrections have changed since."""
+    ws = workspace(spark, folder)
+    return lk.outdated_answers(ws.key_texts, ws.intervals, bt.bitemporal_history(spark, ws.records, ws.files, ws.calendar))
+
+
 def lookup_as_of(spark: SparkSession, folder: str, month: str = "2023-11") -> DataFrame:
     ws = workspace(spark, folder)
     month = check_month(month)

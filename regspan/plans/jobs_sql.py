@@ -440,7 +440,7 @@ SELECT w.cnpj,
        END AS last_cnaes
 FROM want w LEFT JOIN ends e USING (cnpj) LEFT JOIN seen s USING (cnpj)"""
 
-ESTABLISHMENT_DIMENSION_SQL = f"""{BASE},
+MONTHLY_VALUES_CTE = f"""
 codes AS (SELECT month, cnpj, list_sort(list(cnae)) AS cnaes FROM snap GROUP BY month, cnpj),
 told AS (
   SELECT DISTINCT ON (cnpj, month) cnpj, month, nullif(situacao_cadastral, '') AS situacao_cadastral,
@@ -453,7 +453,9 @@ told AS (
 vals AS (
   SELECT t.*, ordinal, coalesce(cnaes, []) AS cnaes
   FROM told t JOIN cal USING (month) LEFT JOIN codes USING (month, cnpj)
-),
+)"""
+
+ESTABLISHMENT_DIMENSION_SQL = f"""{BASE},{MONTHLY_VALUES_CTE},
 grouped AS (
   SELECT *, ordinal - row_number() OVER (
     PARTITION BY cnpj, cnaes, situacao_cadastral, uf, municipio ORDER BY ordinal) AS grp
@@ -463,6 +465,45 @@ SELECT cnpj, cnaes, situacao_cadastral, uf, municipio, min(month) AS valid_from_
        nullif(max(month), (SELECT max(month) FROM cal)) AS valid_to_month
 FROM grouped GROUP BY cnpj, cnaes, situacao_cadastral, uf, municipio, grp"""
 
+ACTIVITY_BY_PLACE_SQL = f"""{BASE},{MONTHLY_VALUES_CTE},
+held AS (SELECT DISTINCT month, cnpj, uf, municipio, situacao_cadastral, left(code, 2) AS division FROM (SELECT *, unnest(cnaes) AS code FROM vals))
+SELECT month, 'city' AS level, uf, municipio, division, count(*) AS ids, count(*) FILTER (situacao_cadastral = '02') AS active FROM held GROUP BY ALL
+UNION ALL
+SELECT month, 'state', uf, NULL, division, count(*), count(*) FILTER (situacao_cadastral = '02') FROM held GROUP BY ALL
+UNION ALL
+SELECT month, 'country', NULL, NULL, division, count(*), count(*) FILTER (situacao_cadastral = '02') FROM held GROUP BY ALL"""
+
+# Snapshots are completed month by month.
+BRIDGE_MISSING_RECORDS_SQL = f"""{BASE},
+seen AS (SELECT DISTINCT cnpj, ordinal FROM recs JOIN cal USING (month) WHERE cnpj IS NOT NULL),
+gaps AS (SELECT cnpj, ordinal AS a, lead(ordinal) OVER (PARTITION BY cnpj ORDER BY ordinal) AS b FROM seen),
+held AS (SELECT cnpj, cnae, ordinal FROM snap JOIN cal USING (month)),
+whole AS (
+  SELECT *, 0 AS extra FROM held
+  UNION ALL
+  SELECT x.cnpj, x.cnae, c.ordinal, 1 FROM gaps g JOIN held x ON x.cnpj = g.cnpj AND x.ordinal = g.a
+  JOIN held y ON y.cnpj = g.cnpj AND y.cnae = x.cnae AND y.ordinal = g.b JOIN cal c ON c.ordinal > g.a AND c.ordinal < g.b
+),
+grouped AS (SELECT *, ordinal - row_number() OVER (PARTITION BY cnpj, cnae ORDER BY ordinal) AS run FROM whole)
+SELECT cnpj, cnae, min(month) AS valid_from_month, nullif(max(month), (SELECT max(month) FROM cal)) AS valid_to_month,
+       sum(extra)::BIGINT AS bridged
+FROM grouped JOIN cal USING (ordinal) GROUP BY cnpj, cnae, run"""
+
+# Every unknown key is compared with every known id.
+SUGGEST_IDS_FOR_UNKNOWN_KEYS_SQL = f"""{HIST},{TOKENS_CTE},
+known AS (SELECT DISTINCT cnpj, ltrim(cnpj, '0') AS key FROM snap),
+unknown AS (
+  SELECT DISTINCT ltrim(regexp_replace(token, '[^0-9]', '', 'g'), '0') AS typed FROM ntoks WHERE cnpj NOT IN (SELECT cnpj FROM known)
+),
+near AS (
+  SELECT typed, cnpj, CASE WHEN length(typed) > length(key) THEN 'added' WHEN length(typed) < length(key) THEN 'missing'
+                           WHEN levenshtein(typed, key) = 1 THEN 'changed' ELSE 'swapped' END AS slip
+  FROM unknown JOIN known ON length(typed) BETWEEN length(key) - 1 AND length(key) + 1
+  WHERE typed <> '' AND damerau_levenshtein(typed, key) = 1
+)
+SELECT typed, cnpj, slip, coalesce((SELECT list_sort(list(cnae)) FROM iv WHERE iv.cnpj = near.cnpj AND valid_to_month IS NULL), []) AS cnaes
+FROM near"""
+
 # The history is computed anew for each time at which a shard landed.
 BITEMPORAL_HISTORY_SQL = f"""{BASE},
 landed AS (
@@ -500,7 +541,22 @@ spans AS (
 SELECT cnpj, cnae, valid_from_month, valid_to_month, min(t) AS known_from, nullif(max(coalesce(next_t, 'infinity')), 'infinity') AS known_to
 FROM spans JOIN times USING (step) GROUP BY cnpj, cnae, valid_from_month, valid_to_month, span"""
 
+OUTDATED_ANSWERS_SQL = f"""WITH shown AS ({BITEMPORAL_HISTORY_SQL}), today AS ({BULK_LOOKUP_TEXTS_SQL}),
+asked AS (SELECT t.*, submitted_at FROM today t JOIN key_texts USING (text_id) WHERE status = 'ok'),
+answers AS (
+  SELECT text_id, a.cnpj, as_of, a.cnaes, coalesce(list_sort(list(DISTINCT cnae) FILTER (cnae IS NOT NULL)), []) AS told
+  FROM asked a LEFT JOIN shown s ON s.cnpj = a.cnpj AND known_from <= submitted_at AND (known_to IS NULL OR known_to > submitted_at)
+    AND CASE WHEN as_of IS NULL THEN valid_to_month IS NULL
+             ELSE valid_from_month <= as_of AND (valid_to_month IS NULL OR valid_to_month >= as_of) END
+  GROUP BY ALL
+)
+SELECT text_id, cnpj, as_of, told, cnaes FROM answers WHERE told <> cnaes"""
+
 JOB_SQL = {
+    "activity_by_place": ACTIVITY_BY_PLACE_SQL,
+    "bridge_missing_records": BRIDGE_MISSING_RECORDS_SQL,
+    "outdated_answers": OUTDATED_ANSWERS_SQL,
+    "suggest_ids_for_unknown_keys": SUGGEST_IDS_FOR_UNKNOWN_KEYS_SQL,
     "bitemporal_history": BITEMPORAL_HISTORY_SQL,
     "establishment_dimension": ESTABLISHMENT_DIMENSION_SQL,
     "explain_empty_lookups": EXPLAIN_EMPTY_LOOKUPS_SQL,
