@@ -48,13 +48,17 @@ def suggest_ids(texts: DataFrame, intervals: DataFrame) -> DataFrame:
 
     Returns typed (digits without leading zeros), cnpj, slip, and cnaes, the id's current codes. The few hundred texts around each
     unknown key are joined with the ids; the registry itself is neither multiplied nor compared pair by pair.
+
+    The joins name their method: Spark judges both sides by the size of their files, and would send the texts around all keys, which
+    are hundreds of times more, to every task by way of the driver.
     """
-    known = intervals.select("cnpj").distinct()
+    known = intervals.select("cnpj").distinct().hint("shuffle_hash")
     tokens = texts.select(F.explode(key_tokens("body")).alias("token")).select(
         without_zeros(digits_only("token")).alias("typed"), normalize_key("token").alias("cnpj")).where("typed <> ''").distinct()
     unknown = tokens.join(known, "cnpj", "left_anti").where(F.length("typed") <= ID_DIGITS + 1).select("typed").distinct()
-    near = unknown.select("typed", F.explode(one_slip_away("typed")).alias("near")).select("typed", "near.*")
-    found = near.join(known.select("cnpj", without_zeros(F.col("cnpj")).alias("key")), "key")
-    current = intervals.where(F.col("valid_to_month").isNull()).join(found.select("cnpj").distinct(), "cnpj", "left_semi")
-    return found.join(group_codes(current), "cnpj", "left").select(
-        "typed", "cnpj", "slip", F.coalesce("cnaes", empty_codes()).alias("cnaes"))
+    # Few keys make many texts, so the keys are dealt to all tasks first.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = unknown.repartition(tasks).select("typed", F.explode(one_slip_away("typed")).alias("near")).select("typed", "near.*")
+    found = near.join(known.select("cnpj", without_zeros(F.col("cnpj")).alias("key")).hint("shuffle_hash"), "key")
+    current = group_codes(intervals.where(F.col("valid_to_month").isNull())).hint("shuffle_hash")
+    return found.join(current, "cnpj", "left").select("typed", "cnpj", "slip", F.coalesce("cnaes", empty_codes()).alias("cnaes"))

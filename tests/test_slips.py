@@ -31,3 +31,12 @@ def test_every_kind_of_slip(spark):
     got = suggest_ids(texts, held).collect()
     assert {(r["typed"], r["cnpj"], r["slip"], tuple(r["cnaes"])) for r in got} == expected
     assert len(got) == len(expected) and {e[2] for e in expected} == {"added", "missing", "changed", "swapped"}
+
+
+def test_texts_around_the_keys_are_never_broadcast(spark, tmp_path):
+    """Small files must not make Spark collect the many texts around each key on the driver."""
+    spark.createDataFrame([(1, "12345678000194")], "text_id long, body string").write.parquet(f"{tmp_path}/texts")
+    spark.createDataFrame([(IDS[0], "1111111", "2020-01", None)], INTERVAL_SCHEMA).write.parquet(f"{tmp_path}/held")
+    got = suggest_ids(spark.read.parquet(f"{tmp_path}/texts"), spark.read.parquet(f"{tmp_path}/held"))
+    assert [(r["typed"], r["slip"]) for r in got.collect()] == [("12345678000194", "changed")]
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
