@@ -12,7 +12,7 @@ from regspan.operators.snapshots import build_snapshots
 from regspan.plans import history as hx
 from regspan.plans.replay import rebuild_from
 from regspan.plans.store import SNAPSHOT_SCHEMA, ReaderPointer, Store, new_build_id
-from regspan.sources.catalog import Calendar, shard_listing, zip_member_select
+from regspan.sources.catalog import DATA_MEMBER_PATTERN, Calendar, shard_listing
 from regspan.sources.landing import landed_files, with_members
 from regspan.sources.registry import archive_records
 
@@ -50,7 +50,7 @@ def sync_landing_folder(spark: SparkSession, base: str, landing: str, until: dat
     new = Store(spark, f"{base.rstrip('/')}/sync-{new_build_id()}")
     listing = new.path("archives", "new")
     readable = with_members(fresh, landing)
-    readable.join(zip_member_select(readable).where(F.col("status") == "ok").select("path"), "path", "left_semi").write.parquet(listing)
+    readable.where(F.exists("members", lambda m: m.rlike(DATA_MEMBER_PATTERN))).write.parquet(listing)  # each archive is opened once
     arrived = spark.read.schema(readable.schema).parquet(listing)
     gained = {r["month_dir"]: r["count"] for r in arrived.groupBy("month_dir").count().collect()}  # one row a month
     if not gained:
