@@ -123,7 +123,7 @@ def late_month_rebuild(ws, cutoff) -> DataFrame:
     if untouched := [m for m in ws.calendar.months if m not in months]:
         new.share_snapshots(old, untouched)
     if months:
-        new.write_snapshots(sn.build_snapshots(ws.records, Calendar(tuple(months))), months)
+        new.write_snapshots(sn.build_sorted_snapshots(ws.records, Calendar(tuple(months))), months, in_order=True)
     changed = changed_months(old, new, months)
     if not changed:
         return old.read_intervals()

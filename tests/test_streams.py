@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from regspan.operators import lookup as lk
-from regspan.operators.snapshots import build_snapshots
+from regspan.operators.snapshots import build_snapshots, build_sorted_snapshots
 from regspan.operators import intervals as iv
 from regspan.plans import jobs
 from regspan.sources.catalog import Calendar
@@ -86,3 +86,21 @@ def test_reader_pinning(spark, data_dir):
     assert out["during"]["reader_month"] == cal.prev(cal.last)
     assert out["during"]["keys_with_codes"] == out["before"]["keys_with_codes"]
     assert out["after"]["reader_month"] == cal.last
+
+
+def test_sorted_snapshots_shuffle_records_before_codes_are_split(spark):
+    records, files = tables(spark, HISTORY)
+    cal = Calendar.from_files(files)
+    got = build_sorted_snapshots(records.unionByName(records), cal)
+    plan = got._jdf.queryExecution().executedPlan().toString()  # the root comes first, the scan last
+    assert plan.count("Exchange") == 1
+    assert plan.index("Generate") < plan.index("Exchange rangepartitioning")
+    assert rows(got) == rows(build_snapshots(records, cal))
+
+
+def test_upkeep_stages_each_record_as_one_row(spark):
+    records, files = tables(spark, HISTORY)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records.write.parquet(f"{base}/in")
+    keeper = streams.run_history_upkeep(spark, f"{base}/in", files, f"{base}/h", f"{base}/ck")
+    assert keeper.staged.read().count() == records.count()
