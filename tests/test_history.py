@@ -99,6 +99,25 @@ def test_stopped_update_is_invisible_and_resumes(spark, setup):
     assert rows(out) == rows(expect)
 
 
+def test_resume_builds_all_missing_snapshots_in_one_job(spark, setup):
+    records, files, cal = setup
+    st = Store(spark, new_store_root(spark, "t-resume"))
+    hx.resume_load(st, records, files, cal, end="2020-02")
+    hx.resume_load(st, records, files, cal)
+    builds = [path.rsplit("/month=", 1)[0] for path in st.snapshot_entries().values()]
+    assert len(set(builds[:2])) == 1 and len(set(builds[2:])) == 1 and len(set(builds)) == 2
+    assert st.applied_months() == list(cal.months)
+
+
+def test_resume_loads_the_months_before_an_unreadable_shard(spark, setup):
+    records, files, cal = setup
+    bad = files.withColumn("members", F.when(F.col("month_dir") != "2020-05", F.col("members")))
+    st = Store(spark, new_store_root(spark, "t-bad"))
+    with pytest.raises(StoreError, match="2020-05"):
+        hx.resume_load(st, records, bad, cal)
+    assert st.applied_months() == [m for m in cal.months if m < "2020-05"]
+
+
 def test_recover_keeps_true_start_months(spark, setup):
     records, files, cal = setup
     st = Store(spark, new_store_root(spark, "t-recover"))
